@@ -14,4 +14,4 @@ def safe_ratio(numerator: Column, denominator: Column) -> Column:
 
 def unit_interval(h: Column) -> Column:
     """Map a 64-bit hash to a double in [0, 1) using its low 53 bits."""
-    return F.bitwise_and(h, F.lit((1 << 53) - 1)).cast("double") / float(1 << 53)
+    return h.bitwiseAND(F.lit((1 << 53) - 1)).cast("double") / float(1 << 53)
