@@ -30,20 +30,21 @@ def is_blank(line: Column) -> Column:
     return line.rlike("^[\\x00-\\x20]*$")
 
 
-def write_feed_files(feed: DataFrame, folder: str) -> None:
+def write_feed_files(feed: DataFrame, folder: str, mode: str = "overwrite") -> None:
     """Rebuild every feed file as one text file under ``folder``.
 
     Lines of one file go to one task (hash on the file name) and are written
     in ``line_no`` order into the folder ``file_name=<name>``, so a file's
     header stays its first line.  Feed files are small (a few hundred lines),
-    so the hash spreads the work evenly.
+    so the hash spreads the work evenly.  ``mode="append"`` lands more files
+    next to earlier ones.
     """
     (
         feed.select("file_name", "line_no", "line")
         .repartition(F.col("file_name"))
         .sortWithinPartitions("file_name", "line_no")
         .select("file_name", "line")
-        .write.mode("overwrite")
+        .write.mode(mode)
         .partitionBy("file_name")
         .text(folder)
     )
