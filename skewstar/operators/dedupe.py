@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skewstar.operators.skew import join_small
+
 
 def latest_per_key(df: DataFrame, key: str, version: str) -> DataFrame:
     """One row per ``key``: the row with the greatest ``version``.
@@ -28,11 +30,23 @@ def latest_per_key(df: DataFrame, key: str, version: str) -> DataFrame:
     )
 
 
-def repeated_keys(df: DataFrame, key: str, version_columns: Sequence[str]) -> DataFrame:
+def repeated_keys(
+    df: DataFrame, key: str, version_columns: Sequence[str], max_broadcast_rows: int = 1_000_000
+) -> DataFrame:
     """Keys in more than one row: ``cnt`` rows and ``versions`` distinct
-    combinations of ``version_columns`` (nulls equal to nulls)."""
+    combinations of ``version_columns`` (nulls equal to nulls).
+
+    Repeated keys are found first from the key column alone (a narrow,
+    partially aggregated shuffle).  Only the rows of those keys are then
+    compared in full: they are picked out by a broadcast semi join when the
+    repeated keys number at most ``max_broadcast_rows``, so wide columns of
+    the other rows never cross the network.
+    """
+    repeated = (
+        df.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select(key)
+    )
+    rows = join_small(df.select(key, *version_columns), repeated, key, "left_semi", max_broadcast_rows)
     version = F.struct(*[F.col(c) for c in version_columns])
-    counts = df.groupBy(key).agg(
+    return rows.groupBy(key).agg(
         F.count(F.lit(1)).alias("cnt"), F.count_distinct(version).alias("versions")
     )
-    return counts.where(F.col("cnt") > 1)

@@ -68,6 +68,31 @@ SELECT * FROM products p
 WHERE NOT EXISTS (SELECT 1 FROM sales_orders s WHERE s.product_id = p.product_id)
 """
 
+
+def late_sales_by_day(spark: SparkSession, base_dir: str, late_after_days: int = 2) -> DataFrame:
+    """Per sale day (null dates form one group): rows, rows loaded at least
+    ``late_after_days`` days after their sale date, and the largest delay in
+    days.  The delay profile is what a streaming job's lateness allowance has
+    to cover.  Days are counted in UTC."""
+    sales = sales_orders(spark, base_dir)
+    loaded_day = F.floor(F.unix_seconds(F.col("loaded_at")) / 86400)
+    delay = (loaded_day - F.unix_date(F.col("sale_date"))).cast("int")
+    return sales.groupBy("sale_date").agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.count(F.when(delay >= late_after_days, F.lit(1))).alias("late_rows"),
+        F.max(delay).alias("max_delay_days"),
+    )
+
+
+LATE_SALES_BY_DAY_SQL = """
+SELECT sale_date, count(*) AS n_rows,
+       count(*) FILTER (WHERE CAST(floor(epoch(loaded_at) / 86400) AS BIGINT)
+                              - date_diff('day', DATE '1970-01-01', sale_date) >= 2) AS late_rows,
+       CAST(max(CAST(floor(epoch(loaded_at) / 86400) AS BIGINT)
+                - date_diff('day', DATE '1970-01-01', sale_date)) AS INTEGER) AS max_delay_days
+FROM sales_orders GROUP BY sale_date
+"""
+
 VERSION_COLUMNS = ("product_id", "seller_id", "sale_date", "num_pieces_sold", "bill_raw_text")
 
 

@@ -82,15 +82,43 @@ def as_sales_records(records: DataFrame) -> DataFrame:
     )
 
 
-def bad_lines(feed: DataFrame) -> DataFrame:
-    """Feed lines that ingest drops as malformed: not the header (line 1), not
-    blank, and not a valid record.  Columns as stored."""
+HEADER, BLANK, BAD, RECORD = "header", "blank", "bad", "record"
+
+
+def classify_lines(feed: DataFrame) -> DataFrame:
+    """Add ``kind`` to every feed line: ``header`` (line 1), ``blank``,
+    ``bad`` (a malformed record) or ``record`` (a record ingest keeps)."""
     schema = T.StructType(FEED_RECORD.fields + [T.StructField(CORRUPT_COLUMN, T.StringType())])
     options = {k: v for k, v in READ_OPTIONS.items() if k not in ("header", "enforceSchema")}
     options.update({"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_COLUMN})
-    body = feed.where((F.col("line_no") != 1) & ~is_blank(F.col("line")))
     ddl = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schema.fields)
-    parsed = body.withColumn("_parsed", F.from_csv(F.col("line"), ddl, options))
-    return parsed.where(F.col(f"_parsed.{CORRUPT_COLUMN}").isNotNull()).select(
-        "file_name", "line_no", "line"
+    parsed = F.from_csv(F.col("line"), ddl, options)
+    kind = (
+        F.when(F.col("line_no") == 1, F.lit(HEADER))
+        .when(is_blank(F.col("line")), F.lit(BLANK))
+        .when(parsed.getField(CORRUPT_COLUMN).isNotNull(), F.lit(BAD))
+        .otherwise(F.lit(RECORD))
+    )
+    return feed.withColumn("kind", kind)
+
+
+def bad_lines(feed: DataFrame) -> DataFrame:
+    """Feed lines that ingest drops as malformed: not the header (line 1), not
+    blank, and not a valid record.  Columns as stored."""
+    return classify_lines(feed).where(F.col("kind") == BAD).select("file_name", "line_no", "line")
+
+
+def file_summary(feed: DataFrame) -> DataFrame:
+    """Per feed file: its lines, the records ingest keeps, the malformed lines
+    and the blank lines (the header is the remaining line)."""
+    kinds = classify_lines(feed)
+
+    def n(kind: str):
+        return F.count(F.when(F.col("kind") == kind, F.lit(1)))
+
+    return kinds.groupBy("file_name").agg(
+        F.count(F.lit(1)).alias("n_lines"),
+        n(RECORD).alias("n_records"),
+        n(BAD).alias("n_bad"),
+        n(BLANK).alias("n_blank"),
     )

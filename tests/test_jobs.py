@@ -33,6 +33,8 @@ CASES = [
     (ingest.ingest_sales_feed, ingest.INGEST_SALES_FEED_SQL),
     (ingest.feed_bad_lines, ingest.FEED_BAD_LINES_SQL),
     (ingest.append_feed_batches, ingest.INGEST_SALES_FEED_SQL),
+    (ingest.feed_file_summary, ingest.FEED_FILE_SUMMARY_SQL),
+    (quality.late_sales_by_day, quality.LATE_SALES_BY_DAY_SQL),
 ]
 
 
