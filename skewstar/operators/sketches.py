@@ -5,9 +5,9 @@ approximate quantiles and Bernoulli sampling.
   fixed-size registers per task, merged by taking maxima, so the estimate
   does not depend on how rows are partitioned or repeated.
 * Heavy hitters use Misra-Gries summaries.  Each task keeps at most ``m``
-  counters (folding Arrow batches into them) and emits them with its row
-  count; summaries from all tasks are added per key in an ordinary shuffled
-  aggregate.  Every estimate undercounts by at most ``N / (m + 1)``, with
+  counters (folding Arrow batches into them) and emits them; summaries from
+  all tasks are added per key in an ordinary shuffled aggregate, and the
+  number of keyed rows comes from a native count.  Every estimate undercounts by at most ``N / (m + 1)``, with
   ``N`` the number of keyed rows, so ``m >= 4 / share`` bounds the error by
   ``share * N / 4``.
 * Quantiles use ``percentile_approx`` (Greenwald-Khanna summaries per task).
@@ -38,19 +38,16 @@ def approx_distinct(col: str, rsd: float = DISTINCT_RSD) -> Column:
 def _misra_gries(m: int):
     """Per-task Misra-Gries over Arrow batches of one ``key`` column.
 
-    Emits up to ``m`` (key, est) rows and one row with a null key whose
-    ``est`` is the task's number of non-null keys.  Self-contained so Python
-    workers need nothing but pandas.
+    Emits up to ``m`` (key, est) rows.  Self-contained so Python workers need
+    nothing but pandas.
     """
 
     def summarise(batches):
         import pandas as pd
 
         counters = pd.Series(dtype="int64")
-        n = 0
         for pdf in batches:
             keys = pdf["key"].dropna().astype("int64")
-            n += len(keys)
             if len(keys) == 0:
                 continue
             merged = counters.add(keys.value_counts(), fill_value=0)
@@ -58,12 +55,9 @@ def _misra_gries(m: int):
                 cut = merged.nlargest(m + 1).iloc[-1]
                 merged = merged[merged > cut] - cut
             counters = merged.astype("int64")
-        out = pd.DataFrame(
-            {"key": pd.array(counters.index.astype("int64"), dtype="Int64"),
-             "est": counters.to_numpy(dtype="int64")}
+        yield pd.DataFrame(
+            {"key": counters.index.to_numpy(dtype="int64"), "est": counters.to_numpy(dtype="int64")}
         )
-        total = pd.DataFrame({"key": pd.array([None], dtype="Int64"), "est": [n]})
-        yield pd.concat([out, total], ignore_index=True)
 
     return summarise
 
@@ -81,11 +75,12 @@ def heavy_hitters(df: DataFrame, key: str, share: float = 0.01) -> DataFrame:
         raise ValueError("share must be in (0, 1]")
     m = math.ceil(4 / share)
     schema = T.StructType([T.StructField("key", T.LongType()), T.StructField("est", T.LongType())])
-    summaries = df.select(F.col(key).cast("long").alias("key")).mapInPandas(_misra_gries(m), schema)
+    keys = df.select(F.col(key).cast("long").alias("key"))
+    summaries = keys.mapInPandas(_misra_gries(m), schema)
     merged = summaries.groupBy("key").agg(F.sum("est").alias("est"))
-    total = merged.where(F.col("key").isNull()).select(F.col("est")).scalar()
+    total = keys.select(F.count("key")).scalar()
     threshold = F.lit(0.75 * share) * total
-    return merged.where(F.col("key").isNotNull() & (F.col("est") >= threshold)).select(
+    return merged.where(F.col("est") >= threshold).select(
         F.col("key").alias(key), F.col("est").alias("est_cnt")
     )
 

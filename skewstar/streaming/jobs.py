@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from skewstar.functions.arith import safe_ratio
 from skewstar.functions.hashing import hashed_bill
+from skewstar.operators.aggregates import ratio_mean
 from skewstar.schemas import FEED_RECORD, SALES_ORDERS
 from skewstar.sources.csv import READ_OPTIONS
 from skewstar.sources.feed import as_sales_records
@@ -130,8 +130,12 @@ def ingested_feed(spark: SparkSession, out_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------ aggregations
 
-DAILY_DISTINCT_SCHEMA = T.StructType(
-    [T.StructField("sale_date", T.DateType()), T.StructField("distinct_products_sold", T.LongType())]
+PAIR_COUNT_SCHEMA = T.StructType(
+    [
+        T.StructField("sale_date", T.DateType()),
+        T.StructField("product_id", T.LongType()),
+        T.StructField("cnt", T.LongType()),
+    ]
 )
 
 
@@ -145,18 +149,19 @@ def start_daily_distinct_products(
 ) -> StreamingQuery:
     """Distinct products sold per day, kept up to date.
 
-    A stateful de-duplication on (sale_date, product_id) passes each pair on
-    once; the per-day count then only counts new pairs.  State holds one entry
-    per distinct pair and one per day.
+    The stream keeps a row count per (sale_date, product_id) pair; partial
+    aggregation folds a hot pair inside each task before the state shuffle.
+    Each micro-batch appends the pairs it touched to the changelog, and
+    :func:`daily_distinct_products_result` counts the distinct pairs per day.
     """
     stream = read_sales_stream(spark, source_dir, max_files_per_trigger)
-    pairs = stream.select("sale_date", "product_id").dropDuplicates(["sale_date", "product_id"])
-    counts = pairs.groupBy("sale_date").agg(F.count("product_id").alias("distinct_products_sold"))
-    return _start_changelog(counts, checkpoint_dir, out_dir, processing_time, "daily_distinct_products")
+    pairs = stream.groupBy("sale_date", "product_id").agg(F.count(F.lit(1)).alias("cnt"))
+    return _start_changelog(pairs, checkpoint_dir, out_dir, processing_time, "daily_distinct_products")
 
 
 def daily_distinct_products_result(spark: SparkSession, out_dir: str) -> DataFrame:
-    return read_latest(spark, out_dir, ["sale_date"], DAILY_DISTINCT_SCHEMA)
+    pairs = read_latest(spark, out_dir, ["sale_date", "product_id"], PAIR_COUNT_SCHEMA)
+    return pairs.groupBy("sale_date").agg(F.count("product_id").alias("distinct_products_sold"))
 
 
 PRODUCT_COUNT_SCHEMA = T.StructType(
@@ -220,14 +225,28 @@ def start_seller_target_share(
     processing_time: str | None = None,
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
-    """Mean target share per order of every seller, kept up to date; each
-    micro-batch joins the static seller table."""
+    """Mean target share per order of every seller, kept up to date.
+
+    The stream keeps, per seller, the sum and number of non-null piece counts
+    (partial aggregation folds the hot seller in each task); each micro-batch
+    joins the sellers it touched to the static seller table and appends their
+    new mean ratio to the changelog.
+    """
     stream = read_sales_stream(spark, source_dir, max_files_per_trigger)
+    keyed = stream.where(F.col("seller_id").isNotNull())
+    totals = keyed.groupBy("seller_id").agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.sum("num_pieces_sold").alias("pieces"),
+        F.count("num_pieces_sold").alias("n_pieces"),
+    )
     targets = sellers.where(F.col("seller_id").isNotNull()).select("seller_id", "daily_target")
-    joined = stream.select("seller_id", "num_pieces_sold").join(targets, on="seller_id", how="inner")
-    ratio = safe_ratio(F.col("num_pieces_sold"), F.col("daily_target"))
-    shares = joined.groupBy("seller_id").agg(F.avg(ratio).alias("avg_ratio"))
-    return _start_changelog(shares, checkpoint_dir, out_dir, processing_time, "seller_target_share")
+
+    def write(batch: DataFrame, epoch_id: int) -> None:
+        joined = batch.join(targets, on="seller_id", how="inner")
+        changelog_writer(out_dir)(ratio_mean(joined, ["seller_id"]), epoch_id)
+
+    writer = totals.writeStream.outputMode("update").foreachBatch(write)
+    return _start(writer, checkpoint_dir, processing_time, "seller_target_share")
 
 
 def seller_target_share_result(spark: SparkSession, out_dir: str) -> DataFrame:
