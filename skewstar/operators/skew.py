@@ -26,6 +26,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skewstar import workspace
+
 DEFAULT_HOT_KEYS = 100
 DEFAULT_SALTS = 101
 
@@ -127,7 +129,15 @@ def join_small(
 ) -> DataFrame:
     """Join ``big`` to ``small``, broadcasting ``small`` only after checking
     that it has at most ``max_rows`` rows; beyond that, a shuffled join whose
-    skewed partitions adaptive execution splits."""
-    if fits_in_rows(small, max_rows):
+    skewed partitions adaptive execution splits.
+
+    ``small`` is usually derived from a large table (distinct or repeated
+    keys), so it is computed once and checkpointed to the session's shared
+    checkpoint folder: the size check and the join both read the written
+    rows, and a lost executor does not force the derivation to run again.
+    """
+    workspace.checkpoint_root(small.sparkSession)
+    small = small.checkpoint(eager=True)
+    if small.count() <= max_rows:
         return big.join(F.broadcast(small), on=on, how=how)
     return big.join(small, on=on, how=how)
