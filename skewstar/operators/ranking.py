@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# Standing labels, exact strings.
 ONLY = "Only seller or multiple sellers with the same results"
 SECOND = "Second top seller"
 LEAST = "Least Seller"

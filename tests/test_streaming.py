@@ -9,6 +9,7 @@ from skewstar.schemas import SALES_ORDERS
 from skewstar.streaming import jobs, sinks
 
 
+# Sale rows below are made up for the tests.
 def _sale(order_id, product_id, seller_id, day, pieces, bill="bill", loaded=None):
     sale_date = dt.date(2025, 6, day) if day else None
     loaded_at = loaded or dt.datetime(2025, 6, 20, 0, 0, order_id % 60)
