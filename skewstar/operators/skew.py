@@ -17,6 +17,9 @@ Design points:
   default), so reruns give the same salts whatever the partitioning.
 * The salted pair join is a shuffled sort-merge join on ``(key, salt)``; the
   dimension grows by ``k * (salts - 1)`` rows at most.
+* A fixed number of salts divides a hot key's rows by that number only; with
+  :func:`adaptive_salts` each hot key gets salts in proportion to its row
+  count, so salted buckets stay near a chosen size as the data grows.
 """
 
 from __future__ import annotations
@@ -47,12 +50,34 @@ def hot_keys(fact: DataFrame, key: str, k: int = DEFAULT_HOT_KEYS) -> DataFrame:
     return key_counts(fact, key).orderBy(F.col("cnt").desc(), F.col(key).asc()).limit(k)
 
 
-def replicate_keys(hot: DataFrame, key: str, salts: int = DEFAULT_SALTS) -> DataFrame:
-    """Pair every hot key with every salt ``0..salts-1`` (``key``, ``salt``)."""
+def adaptive_salts(hot: DataFrame, rows_per_salt: int, max_salts: int = 10_000) -> DataFrame:
+    """Give each hot key (with its ``cnt``) its own number of salts,
+    ``n_salts = ceil(cnt / rows_per_salt)`` clamped to ``1..max_salts``, so
+    every salted bucket holds about ``rows_per_salt`` fact rows however large
+    the key grows.  The dimension then gains ``sum(n_salts) - k`` rows at most
+    ``k * (max_salts - 1)``."""
+    if rows_per_salt < 1 or max_salts < 1:
+        raise ValueError("rows_per_salt and max_salts must be positive")
+    n = F.ceil(F.col("cnt") / F.lit(float(rows_per_salt)))
+    return hot.withColumn("n_salts", F.least(F.lit(max_salts), F.greatest(F.lit(1), n)).cast("int"))
+
+
+def _salt_counts(hot: DataFrame, key: str, salts: int) -> DataFrame:
+    """(key, n_salts): the per-key count from :func:`adaptive_salts` when
+    present, else ``salts`` for every hot key."""
     if salts < 1:
         raise ValueError("salts must be at least 1")
-    return hot.select(
-        F.col(key), F.explode(F.sequence(F.lit(0), F.lit(salts - 1))).alias("salt")
+    if "n_salts" in hot.columns:
+        return hot.select(F.col(key), F.col("n_salts").cast("int"))
+    return hot.select(F.col(key), F.lit(salts).cast("int").alias("n_salts"))
+
+
+def replicate_keys(hot: DataFrame, key: str, salts: int = DEFAULT_SALTS) -> DataFrame:
+    """Pair every hot key with every one of its salts ``0..n-1`` (``key``,
+    ``salt``); ``n`` is ``salts`` unless ``hot`` carries ``n_salts``."""
+    counts = _salt_counts(hot, key, salts)
+    return counts.select(
+        F.col(key), F.explode(F.sequence(F.lit(0), F.col("n_salts") - 1)).alias("salt")
     )
 
 
@@ -61,7 +86,7 @@ def salt_dimension(
 ) -> DataFrame:
     """Copy each dimension row of a hot key once per salt; keep other rows once
     with salt 0.  Repeated dimension rows are copied independently."""
-    replicas = F.broadcast(replicate_keys(hot.select(key), key, salts))
+    replicas = F.broadcast(replicate_keys(hot, key, salts))
     joined = dim.join(replicas, on=key, how="left")
     return joined.select(
         *[F.col(c) for c in dim.columns], F.coalesce(F.col("salt"), F.lit(0)).alias("salt")
@@ -75,19 +100,20 @@ def salt_fact(
     salts: int = DEFAULT_SALTS,
     hash_columns: Sequence[str] | None = None,
 ) -> DataFrame:
-    """Give each fact row of a hot key one salt in ``0..salts-1`` and every
-    other row (null keys included) salt 0.  No row is added or lost.
+    """Give each fact row of a hot key one salt in ``0..n-1`` and every other
+    row (null keys included) salt 0.  No row is added or lost.
 
-    The salt is ``pmod(xxhash64(hash_columns), salts)``: deterministic, and
-    close to uniform as long as the hashed columns vary between rows.  Exact
-    copies of a row share a salt.
+    The salt is ``pmod(xxhash64(hash_columns), n)``: deterministic, and close
+    to uniform as long as the hashed columns vary between rows.  Exact copies
+    of a row share a salt.
     """
     cols = list(hash_columns) if hash_columns else list(fact.columns)
-    flags = F.broadcast(hot.select(key).withColumn("_is_hot", F.lit(True)))
+    counts = F.broadcast(_salt_counts(hot, key, salts).withColumnRenamed("n_salts", "_n_salts"))
     salt = F.when(
-        F.col("_is_hot"), F.pmod(F.xxhash64(*[F.col(c) for c in cols]), F.lit(salts)).cast("int")
+        F.col("_n_salts").isNotNull(),
+        F.pmod(F.xxhash64(*[F.col(c) for c in cols]), F.col("_n_salts")).cast("int"),
     ).otherwise(F.lit(0))
-    joined = fact.join(flags, on=key, how="left")
+    joined = fact.join(counts, on=key, how="left")
     return joined.select(*[F.col(c) for c in fact.columns], salt.alias("salt"))
 
 
@@ -99,17 +125,22 @@ def salted_join(
     salts: int = DEFAULT_SALTS,
     hash_columns: Sequence[str] | None = None,
     hot: DataFrame | None = None,
+    rows_per_salt: int | None = None,
 ) -> DataFrame:
     """Inner join of ``fact`` and ``dim`` on ``key`` through salted keys.
 
     Returns ``key``, ``salt``, the other fact columns and the other dimension
-    columns.  Only inner joins are offered: an outer join would repeat the
-    unmatched dimension copies.  The pair join is hinted as a sort-merge join
-    so the salt spreads the hot keys even when the dimension is small enough
-    for Spark to broadcast it on its own.
+    columns.  With ``rows_per_salt``, each hot key gets as many salts as its
+    size needs (:func:`adaptive_salts`) instead of a fixed ``salts``.  Only
+    inner joins are offered: an outer join would repeat the unmatched
+    dimension copies.  The pair join is hinted as a sort-merge join so the
+    salt spreads the hot keys even when the dimension is small enough for
+    Spark to broadcast it on its own.
     """
     if hot is None:
         hot = hot_keys(fact, key, k)
+    if rows_per_salt:
+        hot = adaptive_salts(hot, rows_per_salt)
     salted_fact = salt_fact(fact, hot, key, salts, hash_columns)
     salted_dim = salt_dimension(dim, hot, key, salts)
     return salted_fact.join(salted_dim.hint("merge"), on=[key, "salt"], how="inner")

@@ -105,3 +105,27 @@ def avg_revenue_salted(
     hot product's rows whole."""
     pairs = _salted_pairs(spark, base_dir, k, salts)
     return pairs.agg(F.avg(F.col("price") * F.col("num_pieces_sold")).alias("avg_revenue"))
+
+
+def salting_effect(
+    spark: SparkSession, base_dir: str, k: int = skew.DEFAULT_HOT_KEYS, salts: int = skew.DEFAULT_SALTS
+) -> DataFrame:
+    """How well salting spreads the join: for the plain key (``product_id``)
+    and the salted key (``product_id``, ``salt``), the number of distinct keys
+    and the largest and mean number of sale rows per key.  The largest group
+    is the input of the busiest task of a shuffled join on that key."""
+    sales = sales_orders(spark, base_dir).where(F.col("product_id").isNotNull())
+    hot = skew.hot_keys(sales, "product_id", k)
+    salted = skew.salt_fact(sales, hot, "product_id", salts, SALE_SALT_COLUMNS)
+
+    def profile(df: DataFrame, keys: list[str], scheme: str) -> DataFrame:
+        sizes = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("rows"))
+        return sizes.agg(
+            F.count(F.lit(1)).alias("keys"),
+            F.max("rows").alias("max_rows"),
+            F.avg("rows").alias("avg_rows"),
+        ).select(F.lit(scheme).alias("scheme"), "keys", "max_rows", "avg_rows")
+
+    return profile(sales, ["product_id"], "plain").unionByName(
+        profile(salted, ["product_id", "salt"], "salted")
+    )

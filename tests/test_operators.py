@@ -187,3 +187,44 @@ def test_join_small_falls_back_beyond_the_bound(spark):
     b = skew.join_small(big, small, "k", "inner", max_rows=1000)
     assert sorted(r.k for r in a.collect()) == sorted(r.k for r in b.collect()) == list(range(0, 100, 7))
     assert "BroadcastHashJoin" in b._jdf.queryExecution().sparkPlan().toString()
+
+
+def test_salting_effect_matches_a_direct_count(spark):
+    from tests.conftest import data_dir
+    from skewstar.plans import salting
+    from skewstar.sources.tables import sales_orders
+
+    base = data_dir("sf0.01")
+    got = {r.scheme: r for r in salting.salting_effect(spark, base).collect()}
+    rows = sales_orders(spark, base).where("product_id IS NOT NULL")
+    per_key = [r["count"] for r in rows.groupBy("product_id").count().collect()]
+    assert got["plain"].keys == len(per_key)
+    assert got["plain"].max_rows == max(per_key)
+    salted = salting.salted_sales(spark, base)
+    per_pair = [r["count"] for r in salted.where("product_id IS NOT NULL").groupBy("product_id", "salt").count().collect()]
+    assert got["salted"].keys == len(per_pair)
+    assert got["salted"].max_rows == max(per_pair)
+    assert got["salted"].max_rows < got["plain"].max_rows / 10
+
+
+def test_adaptive_salts_bound_bucket_sizes(spark):
+    n = 20_000
+    fact = spark.range(n).select(
+        F.col("id").alias("order_id"),
+        F.when(F.col("id") % 2 == 0, 1).when(F.col("id") % 5 == 0, 2).otherwise(F.col("id")).alias("key"),
+    )
+    dim = spark.range(n).select(F.col("id").alias("key"), (F.col("id") * 3).alias("v"))
+    dim = dim.union(spark.createDataFrame([(1, -1)], "key long, v long"))  # a repeated dimension key
+    hot = skew.adaptive_salts(skew.hot_keys(fact, "key", 3), rows_per_salt=500)
+    plan = {r.key: (r.cnt, r.n_salts) for r in hot.collect()}
+    assert all(n_salts == -(-cnt // 500) for cnt, n_salts in plan.values())
+    assert plan[1][1] > 1 and plan[2][1] > 1
+    salted = skew.salt_fact(fact, hot, "key", hash_columns=["order_id"])
+    sizes = salted.groupBy("key", "salt").count()
+    assert sizes.agg(F.max("count")).collect()[0][0] <= 2 * 500
+    plain_rows = sorted(map(tuple, fact.join(dim, "key").select("order_id", "key", "v").collect()))
+    salted_rows = sorted(
+        map(tuple, skew.salted_join(fact, dim, "key", k=3, rows_per_salt=500, hash_columns=["order_id"])
+            .select("order_id", "key", "v").collect())
+    )
+    assert plain_rows == salted_rows
