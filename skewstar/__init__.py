@@ -19,5 +19,3 @@ Packages:
 * ``streaming`` -- Structured Streaming versions of the ingest and
   aggregation jobs
 """
-
-__all__ = ["schemas"]

@@ -61,6 +61,18 @@ FEED_HEADER = ",".join(f.name for f in FEED_RECORD.fields)
 # Sales as the generator stages them (the original layout, with ``date``).
 GENERATED_SALES = FEED_RECORD
 
+# Ingested feed records in the sales table's column names.
+SALES_RECORD = T.StructType(
+    [
+        T.StructField("order_id", T.LongType()),
+        T.StructField("product_id", T.LongType()),
+        T.StructField("seller_id", T.LongType()),
+        T.StructField("sale_date", T.DateType()),
+        T.StructField("num_pieces_sold", T.LongType()),
+        T.StructField("bill_raw_text", T.StringType()),
+    ]
+)
+
 TABLES = {
     "products": PRODUCTS,
     "sellers": SELLERS,

@@ -20,23 +20,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from skewstar.functions.hashing import hashed_bill
 from skewstar.operators.aggregates import ratio_mean
-from skewstar.schemas import FEED_RECORD, SALES_ORDERS
+from skewstar.schemas import FEED_RECORD, SALES_ORDERS, SALES_RECORD
 from skewstar.sources.csv import READ_OPTIONS
 from skewstar.sources.feed import as_sales_records
 from skewstar.streaming.sinks import changelog_writer, read_latest
 
-SALES_RECORD = T.StructType(
-    [
-        T.StructField("order_id", T.LongType()),
-        T.StructField("product_id", T.LongType()),
-        T.StructField("seller_id", T.LongType()),
-        T.StructField("sale_date", T.DateType()),
-        T.StructField("num_pieces_sold", T.LongType()),
-        T.StructField("bill_raw_text", T.StringType()),
-    ]
-)
-
-
 def read_sales_stream(
     spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:

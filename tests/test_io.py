@@ -6,12 +6,12 @@ import os
 from pyspark.sql import functions as F
 
 from skewstar.plans import ingest
-from skewstar.schemas import SALES_FEED, SALES_ORDERS
+from skewstar.schemas import FEED_HEADER, SALES_FEED, SALES_ORDERS
 from skewstar.sources import csv as csvio
 from skewstar.sources import feed as feedio
 from skewstar.sources.parquet import write_hashed_by_key
 
-HEADER = "order_id,product_id,seller_id,date,num_pieces_sold,bill_raw_text"
+HEADER = FEED_HEADER
 
 # Made-up feed lines, each with the verdict the parser must reach.
 LINES = [

@@ -3,8 +3,6 @@
 import datetime as dt
 import time
 
-from pyspark.sql import functions as F
-
 from skewstar.schemas import SALES_ORDERS
 from skewstar.streaming import jobs, sinks
 
