@@ -1,32 +1,34 @@
 """Deduplication and repeated-key detection.
 
-Both are plain aggregates rather than windows: ``max`` of a struct and
-``count(DISTINCT struct)`` have partial (map-side) phases, so a key repeated
-millions of times is folded inside each map task instead of being gathered
-whole into one window partition.
+Neither gathers a key's rows whole into one task before reducing them.  The
+latest row per key is a ``row_number() = 1`` filter, which Spark plans with a
+partial group limit before the shuffle (each map task keeps only its newest
+row per key), so a key repeated millions of times is cut down in every map
+task.  Repeated-key detection counts keys from the key column alone first.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skewstar.operators.skew import join_small
 
 
 def latest_per_key(df: DataFrame, key: str, version: str) -> DataFrame:
-    """One row per ``key``: the row with the greatest ``version``.
+    """One row per ``key``: a row with the greatest ``version``.
 
-    Rows are compared as structs led by ``version``, so ties on the version
-    are resolved by the remaining columns and the result is deterministic.
-    Columns keep their order and values, nulls included.
+    Rows sharing a key and its greatest version are expected to be copies of
+    one another, so which of them is kept does not matter.  Columns keep their
+    order and values, nulls included.
     """
-    others = [c for c in df.columns if c not in (key, version)]
-    best = F.max(F.struct(F.col(version), *[F.col(c) for c in others])).alias("_row")
-    return df.groupBy(key).agg(best).select(
-        *[F.col(key) if c == key else F.col(f"_row.{c}").alias(c) for c in df.columns]
+    newest_first = Window.partitionBy(key).orderBy(F.col(version).desc_nulls_last())
+    return (
+        df.withColumn("_rank", F.row_number().over(newest_first))
+        .where(F.col("_rank") == 1)
+        .drop("_rank")
     )
 
 

@@ -51,3 +51,12 @@ def test_salted_join_is_a_merge_join_on_key_and_salt(spark):
     assert "SortMergeJoin [product_id" in plan
     line = next(l for l in plan.splitlines() if "SortMergeJoin" in l)
     assert "salt" in line
+
+
+def test_dedupe_limits_each_key_before_the_shuffle(spark):
+    from skewstar.operators import dedupe
+    from skewstar.sources.tables import sales_orders
+
+    latest = dedupe.latest_per_key(sales_orders(spark, data_dir("sf0.01")), "order_id", "loaded_at")
+    plan = latest._jdf.queryExecution().executedPlan().toString()
+    assert "WindowGroupLimit" in plan and "Partial" in plan
