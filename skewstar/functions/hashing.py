@@ -40,8 +40,10 @@ def iterated_md5(text: Column, rounds: Column) -> Column:
 
 
 def md5_chain(text: Column) -> Column:
-    """MD5 repeated once per capital ``A`` of the original text."""
-    return iterated_md5(text, count_char(text, "A"))
+    """MD5 repeated once per capital ``A`` of the original text.  Most texts
+    have no ``A``; they skip the loop and come back unchanged."""
+    rounds = count_char(text, "A")
+    return F.when(rounds == 0, text).otherwise(iterated_md5(text, rounds))
 
 
 def sha256_hex(text: Column) -> Column:
