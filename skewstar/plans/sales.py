@@ -220,6 +220,24 @@ GROUP BY s.seller_id, s.sale_date
 """
 
 
+def revenue_by_product_day(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Orders, pieces and revenue per (sale_date, product_id) over the inner
+    join of sales and products, from every row however late it arrived: the
+    complete counterpart of the watermarked streaming revenue, against which
+    the stream's closed days can be reconciled."""
+    keys = ["sale_date", "product_id"]
+    priced = agg.priced_pieces(sales_orders(spark, base_dir), products(spark, base_dir), ["sale_date"])
+    return agg.revenue_totals(priced, keys)
+
+
+REVENUE_BY_PRODUCT_DAY_SQL = """
+SELECT s.sale_date, s.product_id, count(*) AS orders, sum(s.num_pieces_sold) AS pieces,
+       sum(p.price * s.num_pieces_sold) AS revenue
+FROM sales_orders s JOIN products p ON s.product_id = p.product_id
+GROUP BY s.sale_date, s.product_id
+"""
+
+
 def top_products_by_revenue(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
     """The ``k`` products with the highest revenue, numbered ``rank_no`` 1..k
     (ties to the smaller id)."""

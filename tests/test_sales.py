@@ -19,6 +19,7 @@ CASES = [
     (sales.avg_revenue, sales.AVG_REVENUE_SQL),
     (sales.revenue_by_product, sales.REVENUE_BY_PRODUCT_SQL),
     (sales.revenue_by_seller_day, sales.REVENUE_BY_SELLER_DAY_SQL),
+    (sales.revenue_by_product_day, sales.REVENUE_BY_PRODUCT_DAY_SQL),
     (sales.top_products_by_revenue, sales.TOP_PRODUCTS_BY_REVENUE_SQL),
     (sales.hot_key_revenue_share, sales.HOT_KEY_REVENUE_SHARE_SQL),
     (sales.target_share, sales.TARGET_SHARE_SQL),
