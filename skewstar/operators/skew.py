@@ -147,8 +147,13 @@ def salted_join(
 
 
 def fits_in_rows(df: DataFrame, max_rows: int) -> bool:
-    """Whether ``df`` has at most ``max_rows`` rows; reads at most max_rows + 1."""
-    return df.limit(max_rows + 1).count() <= max_rows
+    """Whether ``df`` has at most ``max_rows`` rows.
+
+    A plain count: each task sends one partial count, and a Parquet scan
+    answers it from row-group metadata.  (``limit(n + 1).count()`` would send
+    up to ``n`` rows from every partition to a single task.)
+    """
+    return df.count() <= max_rows
 
 
 def join_small(
