@@ -6,6 +6,11 @@ then stops (``availableNow``), so a scheduler can run it as a restartable
 batch, and with ``processing_time`` it keeps running.  Each ``*_result``
 function reads the job's current result from its output folder.
 
+Aggregating jobs keep a changelog (see :mod:`skewstar.streaming.sinks`);
+run ``sinks.compact(spark, out_dir, keys, schema)`` now and then (with the
+job's result keys and schema, e.g. ``["product_id"]`` and
+``PRODUCT_COUNT_SCHEMA``) so that reading the result stays cheap.
+
 The sales stream reads Parquet files of sale orders with the declared schema;
 files are taken in the order they arrive.  The feed stream reads CSV files
 laid out as by :func:`skewstar.sources.feed.write_feed_files`.

@@ -58,6 +58,14 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def list_folder(spark: SparkSession, path: str) -> list[str]:
+    """Names of the entries of a folder; empty when it does not exist."""
+    fs, p = _hadoop_path(spark, path)
+    if not fs.exists(p):
+        return []
+    return sorted(status.getPath().getName() for status in fs.listStatus(p))
+
+
 def write_marker(spark: SparkSession, path: str) -> None:
     """Create an empty marker file (used to record that a step finished)."""
     fs, p = _hadoop_path(spark, path)

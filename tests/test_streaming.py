@@ -83,11 +83,27 @@ def test_watermark_closes_days_and_drops_late_rows(spark, scratch):
 def test_changelog_keeps_latest_and_ignores_repeated_batches(spark, scratch):
     out = f"{scratch}/log"
     write = sinks.changelog_writer(out)
-    schema = "k long, v long"
-    write(spark.createDataFrame([(1, 1), (2, 5)], schema), 0)
-    write(spark.createDataFrame([(1, 3)], schema), 1)
-    write(spark.createDataFrame([(1, 3)], schema), 1)  # the same batch run again
-    latest = sinks.read_latest(spark, out, ["k"], spark.createDataFrame([], schema).schema)
-    assert sorted(map(tuple, latest.collect())) == [(1, 3), (2, 5)]
-    empty = sinks.read_latest(spark, f"{scratch}/none", ["k"], spark.createDataFrame([], schema).schema)
-    assert empty.count() == 0
+    schema = spark.createDataFrame([], "k long, v long").schema
+
+    def batch(rows, epoch):
+        write(spark.createDataFrame(rows, schema), epoch)
+
+    def latest():
+        return sorted(map(tuple, sinks.read_latest(spark, out, ["k"], schema).collect()))
+
+    assert sinks.read_latest(spark, out, ["k"], schema).count() == 0
+    assert sinks.compact(spark, out, ["k"], schema) is None
+    batch([(1, 1), (2, 5)], 0)
+    batch([(1, 3)], 1)
+    batch([(1, 3)], 1)  # the same batch run again
+    assert latest() == [(1, 3), (2, 5)]
+    assert sinks.compact(spark, out, ["k"], schema) == 1
+    assert latest() == [(1, 3), (2, 5)]
+    batch([(2, 6), (3, 1)], 2)
+    assert latest() == [(1, 3), (2, 6), (3, 1)]
+    assert sinks.compact(spark, out, ["k"], schema) == 2
+    batch([(3, 4)], 3)
+    assert latest() == [(1, 3), (2, 6), (3, 4)]
+    assert sinks.compact(spark, out, ["k"], schema) == 3
+    assert sinks.compact(spark, out, ["k"], schema) == 3
+    assert latest() == [(1, 3), (2, 6), (3, 4)]
