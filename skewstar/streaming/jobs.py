@@ -18,6 +18,8 @@ laid out as by :func:`skewstar.sources.feed.write_feed_files`.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -58,7 +60,10 @@ def read_feed_stream(
 
 
 def _start(writer, checkpoint_dir: str, processing_time: str | None, name: str) -> StreamingQuery:
-    writer = writer.option("checkpointLocation", checkpoint_dir).queryName(name)
+    # Active queries need distinct names: the checkpoint folder tells two
+    # instances of a job apart and stays the same across restarts.
+    tag = hashlib.sha1(checkpoint_dir.encode("utf-8")).hexdigest()[:8]
+    writer = writer.option("checkpointLocation", checkpoint_dir).queryName(f"{name}_{tag}")
     if processing_time:
         writer = writer.trigger(processingTime=processing_time)
     else:
