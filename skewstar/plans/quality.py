@@ -41,7 +41,7 @@ def orphan_sales(spark: SparkSession, base_dir: str, max_broadcast_rows: int = 1
 
 
 ORPHAN_SALES_SQL = """
-SELECT order_id, product_id, seller_id, loaded_at,
+SELECT order_id, product_id, seller_id, timezone('UTC', loaded_at) AS loaded_at,
        CASE WHEN pm AND sm THEN 'both' WHEN pm THEN 'product' ELSE 'seller' END AS missing
 FROM (SELECT s.*,
         (s.product_id IS NOT NULL AND NOT EXISTS
@@ -121,7 +121,8 @@ def dedupe_sales_orders(spark: SparkSession, base_dir: str, out_dir: str | None
 
 
 DEDUPE_SALES_ORDERS_SQL = """
-SELECT order_id, product_id, seller_id, sale_date, num_pieces_sold, bill_raw_text, loaded_at
+SELECT order_id, product_id, seller_id, sale_date, num_pieces_sold, bill_raw_text,
+       timezone('UTC', loaded_at) AS loaded_at
 FROM sales_orders
 QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY loaded_at DESC) = 1
 """

@@ -92,7 +92,8 @@ def salted_join_rows(
 
 
 SALTED_JOIN_ROWS_SQL = """
-SELECT s.order_id, s.product_id, s.seller_id, s.sale_date, s.num_pieces_sold, s.loaded_at,
+SELECT s.order_id, s.product_id, s.seller_id, s.sale_date, s.num_pieces_sold,
+       timezone('UTC', s.loaded_at) AS loaded_at,
        p.product_name, p.price
 FROM sales_orders s JOIN products p ON s.product_id = p.product_id
 """
