@@ -1,7 +1,7 @@
 """Declared schemas of the star schema's tables.
 
 Schemas are fixed and applied on every read: no inference, so a file that
-drifts from the contract fails loudly or, for CSV, is quarantined instead of
+drifts from its declared schema fails loudly or, for CSV, is quarantined instead of
 silently changing column types.
 """
 

@@ -13,7 +13,7 @@ from skewstar.sources.parquet import write_hashed_by_key
 
 HEADER = FEED_HEADER
 
-# Made-up feed lines, each with the verdict the parser must reach.
+# Made-up feed lines, each with the outcome the parser must reach.
 LINES = [
     (HEADER, "header"),
     ("1,10,3,2025-06-01,5,plain", "record"),
