@@ -177,3 +177,34 @@ def join_small(
     if small.count() <= max_rows:
         return big.join(F.broadcast(small), on=on, how=how)
     return big.join(small, on=on, how=how)
+
+
+def join_skewed(
+    fact: DataFrame,
+    dim: DataFrame,
+    key: str,
+    how: str = "inner",
+    max_broadcast_rows: int = 1_000_000,
+    rows_per_salt: int = 5_000_000,
+    k: int = DEFAULT_HOT_KEYS,
+    hash_columns: Sequence[str] | None = None,
+) -> DataFrame:
+    """Join a skewed fact table to a dimension with the cheapest safe plan.
+
+    * A dimension of at most ``max_broadcast_rows`` rows (counted) is
+      broadcast: the fact table is not shuffled at all.
+    * Otherwise an inner join is salted on the hot keys that need it: of the
+      ``k`` most frequent keys, those with more than ``rows_per_salt`` rows get
+      ``ceil(rows / rows_per_salt)`` salts each; all other rows keep salt 0.
+    * Other join types use a shuffled join, whose skewed partitions adaptive
+      execution splits.
+
+    The rows are those of ``fact.join(dim, key, how)``; the salted plan's
+    ``salt`` column is dropped.
+    """
+    if fits_in_rows(dim, max_broadcast_rows):
+        return fact.join(F.broadcast(dim), on=key, how=how)
+    if how != "inner":
+        return fact.join(dim, on=key, how=how)
+    hot = adaptive_salts(hot_keys(fact, key, k), rows_per_salt).where(F.col("n_salts") > 1)
+    return salted_join(fact, dim, key, hash_columns=hash_columns, hot=hot).drop("salt")

@@ -37,16 +37,15 @@ def revenue_quantiles(
     spark: SparkSession, base_dir: str, qs=QUANTILES, accuracy: int = 10_000
 ) -> DataFrame:
     """Approximate quantiles of order revenue (price * pieces) over the join of
-    sales and products.  The join is salted on the hottest products so no
-    task receives a hot product's rows whole; the quantile sketches are built
-    per task and merged."""
+    sales and products.  The join broadcasts a catalog of checked size and
+    otherwise salts the products too hot for one task
+    (:func:`skewstar.operators.skew.join_skewed`); the quantile sketches are
+    built per task and merged."""
     sales = sales_orders(spark, base_dir).select(
         "order_id", "loaded_at", "product_id", "num_pieces_sold"
     )
-    pairs = skew.salted_join(
-        sales, products(spark, base_dir).select("product_id", "price"), "product_id",
-        hash_columns=SALE_SALT_COLUMNS,
-    )
+    catalog = products(spark, base_dir).select("product_id", "price")
+    pairs = skew.join_skewed(sales, catalog, "product_id", hash_columns=SALE_SALT_COLUMNS)
     values = pairs.select((F.col("price") * F.col("num_pieces_sold")).alias("revenue"))
     return sketches.quantiles(values, "revenue", qs, accuracy)
 

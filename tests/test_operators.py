@@ -228,3 +228,26 @@ def test_adaptive_salts_bound_bucket_sizes(spark):
             .select("order_id", "key", "v").collect())
     )
     assert plain_rows == salted_rows
+
+
+def test_join_skewed_equals_the_plain_join_in_every_regime(spark):
+    n = 6000
+    fact = spark.range(n).select(
+        F.col("id").alias("order_id"),
+        F.when(F.col("id") % 3 == 0, 1).when(F.col("id") % 7 == 0, None).otherwise(F.col("id") % 50).alias("key"),
+    )
+    dim = spark.createDataFrame([(k, k * 10) for k in range(0, 40)] + [(1, -1)], "key long, v long")
+
+    def rows(df):
+        return sorted(map(tuple, df.select("order_id", "key", "v").collect()), key=repr)
+
+    plain = rows(fact.join(dim, "key"))
+    broadcast = skew.join_skewed(fact, dim, "key", max_broadcast_rows=100)
+    salted = skew.join_skewed(fact, dim, "key", max_broadcast_rows=10, rows_per_salt=200, hash_columns=["order_id"])
+    assert rows(broadcast) == plain
+    assert rows(salted) == plain
+    assert "BroadcastHashJoin" in broadcast._jdf.queryExecution().sparkPlan().toString()
+    salted_plan = salted._jdf.queryExecution().sparkPlan().toString()
+    assert "SortMergeJoin" in salted_plan and "salt" in salted_plan
+    left = skew.join_skewed(fact, dim, "key", how="left", max_broadcast_rows=10)
+    assert rows(left) == sorted(map(tuple, fact.join(dim, "key", "left").select("order_id", "key", "v").collect()), key=repr)
