@@ -243,6 +243,7 @@ def top_products_by_revenue(spark: SparkSession, base_dir: str, k: int = 10) ->
     (ties to the smaller id)."""
     totals = revenue_by_product(spark, base_dir).where(F.col("revenue").isNotNull())
     top = totals.orderBy(F.col("revenue").desc(), F.col("product_id").asc()).limit(k)
+    # The numbering window runs over the k rows the bounded top-k leaves.
     rank = F.row_number().over(Window.orderBy(F.col("revenue").desc(), F.col("product_id").asc()))
     return top.select(rank.alias("rank_no"), "product_id", "revenue")
 
@@ -276,6 +277,7 @@ def hot_key_revenue_share(
         F.coalesce(F.col("orders"), F.lit(0)).alias("orders"),
         F.coalesce(F.col("revenue"), F.lit(0)).alias("revenue"),
     )
+    # The share window runs over the two part rows only.
     whole = Window.partitionBy()
     return filled.select(
         "part",
