@@ -123,6 +123,7 @@ def start_feed_ingest(
 
 
 def ingested_feed(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The feed records ingested so far (only files the sink committed)."""
     return spark.read.schema(SALES_RECORD).parquet(out_dir)
 
 
@@ -158,6 +159,7 @@ def start_daily_distinct_products(
 
 
 def daily_distinct_products_result(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Distinct products per sale day so far (null dates form one group)."""
     pairs = read_latest(spark, out_dir, ["sale_date", "product_id"], PAIR_COUNT_SCHEMA)
     return pairs.groupBy("sale_date").agg(F.count("product_id").alias("distinct_products_sold"))
 
@@ -186,6 +188,7 @@ def start_product_order_counts(
 
 
 def product_order_counts_result(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Order rows per product so far."""
     return read_latest(spark, out_dir, ["product_id"], PRODUCT_COUNT_SCHEMA)
 
 
@@ -248,6 +251,7 @@ def start_seller_target_share(
 
 
 def seller_target_share_result(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Mean target share per order of every seller so far."""
     return read_latest(spark, out_dir, ["seller_id"], TARGET_SHARE_SCHEMA)
 
 
@@ -276,6 +280,7 @@ def start_duplicate_bills(
 
 
 def duplicate_bills_result(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Hashed bills seen more than once so far, with their counts."""
     return read_latest(spark, out_dir, ["hashed_bill"], DUPLICATE_BILLS_SCHEMA)
 
 
@@ -340,4 +345,5 @@ def start_watermarked_daily_revenue(
 
 
 def watermarked_daily_revenue_result(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Revenue per closed (sale_date, product_id) emitted so far."""
     return read_latest(spark, out_dir, ["sale_date", "product_id"], DAILY_REVENUE_SCHEMA)
