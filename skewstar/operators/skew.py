@@ -63,13 +63,14 @@ def adaptive_salts(hot: DataFrame, rows_per_salt: int, max_salts: int = 10_000)
 
 
 def _salt_counts(hot: DataFrame, key: str, salts: int) -> DataFrame:
-    """(key, n_salts): the per-key count from :func:`adaptive_salts` when
-    present, else ``salts`` for every hot key."""
+    """(key, n_salts), one row per non-null hot key: the per-key count from
+    :func:`adaptive_salts` when present, else ``salts``.  A key listed twice
+    is salted once, so a caller's own hot list cannot duplicate rows."""
     if salts < 1:
         raise ValueError("salts must be at least 1")
-    if "n_salts" in hot.columns:
-        return hot.select(F.col(key), F.col("n_salts").cast("int"))
-    return hot.select(F.col(key), F.lit(salts).cast("int").alias("n_salts"))
+    n = F.col("n_salts").cast("int") if "n_salts" in hot.columns else F.lit(salts)
+    listed = hot.where(F.col(key).isNotNull()).select(F.col(key), n.alias("n_salts"))
+    return listed.groupBy(key).agg(F.max("n_salts").alias("n_salts"))
 
 
 def replicate_keys(hot: DataFrame, key: str, salts: int = DEFAULT_SALTS) -> DataFrame:

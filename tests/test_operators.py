@@ -251,3 +251,13 @@ def test_join_skewed_equals_the_plain_join_in_every_regime(spark):
     assert "SortMergeJoin" in salted_plan and "salt" in salted_plan
     left = skew.join_skewed(fact, dim, "key", how="left", max_broadcast_rows=10)
     assert rows(left) == sorted(map(tuple, fact.join(dim, "key", "left").select("order_id", "key", "v").collect()), key=repr)
+
+
+def test_caller_hot_lists_with_repeats_and_nulls(spark):
+    fact = spark.createDataFrame([(i, i % 3 if i % 5 else None) for i in range(60)], "order_id long, key long")
+    dim = spark.createDataFrame([(0, "a"), (1, "b"), (2, "c")], "key long, name string")
+    hot = spark.createDataFrame([(1,), (1,), (None,), (2,)], "key long")
+    salted = skew.salted_join(fact, dim, "key", salts=4, hot=hot).select("order_id", "key", "name")
+    plain = fact.join(dim, "key").select("order_id", "key", "name")
+    assert sorted(map(tuple, salted.collect())) == sorted(map(tuple, plain.collect()))
+    assert skew.salt_fact(fact, hot, "key", 4).count() == 60
