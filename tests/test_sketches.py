@@ -1,5 +1,6 @@
 """Approximate jobs against exact answers computed in DuckDB."""
 
+import collections
 import math
 
 import pytest
@@ -93,3 +94,42 @@ def test_sample_sales(spark, scale):
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
     assert sorted(map(tuple, again), key=repr) == sorted(map(tuple, rows), key=repr)
     assert sample.columns == ["order_id", "product_id", "seller_id", "sale_date", "num_pieces_sold", "bill_raw_text", "loaded_at"]
+
+
+def _write_tables(spark, folder, sales_rows, product_rows, copies=False):
+    import datetime as dt
+
+    from skewstar.schemas import PRODUCTS, SALES_ORDERS
+
+    loaded = dt.datetime(2025, 6, 2, 0, 0, 0)
+    sales = [(0 if copies else i, p, 1, dt.date(2025, 6, 1), n, "bill", loaded) for i, (p, n) in enumerate(sales_rows)]
+    spark.createDataFrame(sales, SALES_ORDERS).write.parquet(f"{folder}/sales_orders.parquet")
+    spark.createDataFrame(product_rows, PRODUCTS).write.parquet(f"{folder}/products.parquet")
+
+
+def test_revenue_quantiles_on_built_rows(spark, scratch):
+    # Made-up sales: a hot product, null pieces, a null product, an unknown
+    # product, and a product listed twice with two prices.
+    sales_rows = [(0, n % 40 + 1) for n in range(400)] + [(1, 3), (1, None), (None, 5), (99, 7), (2, 10), (2, 20)]
+    product_rows = [(0, "p0", 22), (1, "p1", 5), (2, "p2", 7), (2, "p2 again", 9), (3, "p3", None)]
+    _write_tables(spark, scratch, sales_rows, product_rows)
+    prices = collections.defaultdict(list)
+    for pid, _, price in product_rows:
+        prices[pid].append(price)
+    values = sorted(
+        price * n for pid, n in sales_rows if pid is not None and n is not None for price in prices.get(pid, []) if price is not None
+    )
+    got = {r.q: r.revenue for r in sketches.revenue_quantiles(spark, scratch).collect()}
+    n = len(values)
+    for q, v in got.items():
+        assert v in values
+        positions = [i + 1 for i, x in enumerate(values) if x == v]
+        assert min(abs(i - q * n) for i in positions) <= max(1, 0.01 * n)
+
+
+def test_copies_are_sampled_independently(spark, scratch):
+    # Made-up rows: one sale repeated many times as exact copies.
+    _write_tables(spark, scratch, [(5, 2)] * 4000, [(5, "p", 1)], copies=True)
+    kept = sketches.sample_sales(spark, scratch, fraction=0.5, seed=3)
+    assert kept.distinct().count() == 1
+    assert 1800 <= kept.count() <= 2200
