@@ -62,7 +62,7 @@ HASHED_BILLS_SQL = (
     _CHAIN_CTE
     + """
 SELECT order_id,
-       CASE WHEN t IS NULL THEN NULL
+       CASE WHEN t IS NULL OR order_id IS NULL THEN NULL
             WHEN order_id % 2 = 0 THEN digest
             ELSE sha256(t) END AS hashed_bill
 FROM chained
