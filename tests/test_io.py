@@ -129,3 +129,18 @@ def test_hashed_write_puts_each_key_in_one_file(spark, scratch):
     per_key = out.select("k", F.input_file_name().alias("f")).distinct().groupBy("k").count()
     assert per_key.where("count > 1").count() == 0
     assert out.count() == 5001
+
+
+def test_feed_files_keep_line_order(spark, scratch):
+    import glob
+    import random
+
+    rows = [(f"in/f{f}.csv", i, f"line {i:05d} of {f}") for f in range(3) for i in range(1, 5001)]
+    random.Random(1).shuffle(rows)
+    feed = spark.createDataFrame(rows, SALES_FEED).repartition(7)
+    feedio.write_feed_files(feed, f"{scratch}/landing")
+    for f in range(3):
+        files = glob.glob(f"{scratch}/landing/file_name=in%2Ff{f}.csv/*.txt")
+        assert len(files) == 1
+        with open(files[0]) as fh:
+            assert fh.read().splitlines() == [f"line {i:05d} of {f}" for i in range(1, 5001)]
