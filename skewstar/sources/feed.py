@@ -57,7 +57,8 @@ def read_feed_folder(spark: SparkSession, folder: str) -> DataFrame:
     partition pruning.
 
     Keep all record columns in the plan up to a sink: Spark checks records
-    against the columns it actually parses, so dropping columns before an
+    against the columns it actually parses, so a bare ``count()`` (which
+    parses none) counts malformed lines too, and dropping columns before an
     action would let a ragged record through.
     """
     schema = T.StructType(FEED_RECORD.fields + [T.StructField("file_name", T.StringType())])

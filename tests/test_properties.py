@@ -91,3 +91,34 @@ def test_heavy_hitters_guarantees(spark, values, share):
             assert key not in got
     for key, est in got.items():
         assert est <= counts[key] and counts[key] - est <= share * n / 4
+
+
+# Made-up feed lines built from fragments that exercise quoting and typing.
+FIELDS = st.sampled_from(["1", "-7", "+3", "", "x", "2025-06-01", "2025-02-30", '"a,b"', '"q""t"', '"', "1e3", " 5", "99999999999999999999"])
+LINES = st.lists(FIELDS, min_size=4, max_size=8).map(",".join)
+
+
+@SETTINGS
+@given(lines=st.lists(st.one_of(LINES, st.just(""), st.just("  ")), min_size=1, max_size=30))
+def test_file_reader_and_line_parser_agree(spark, tmp_path_factory, lines):
+    from skewstar.schemas import FEED_HEADER, SALES_FEED
+    from skewstar.sources import feed as feedio
+
+    rows = [("f.csv", 1, FEED_HEADER)] + [("f.csv", i + 2, line) for i, line in enumerate(lines)]
+    feed = spark.createDataFrame(rows, SALES_FEED)
+    landing = str(tmp_path_factory.mktemp("landing"))
+    feedio.write_feed_files(feed, landing)
+    kept = feedio.as_sales_records(feedio.read_feed_folder(spark, landing))
+    kinds = feedio.classify_lines(feed)
+    records = feed.join(kinds.where("kind = 'record'").select("line_no"), "line_no")
+    landing2 = str(tmp_path_factory.mktemp("landing"))
+    feedio.write_feed_files(
+        records.unionByName(feed.where("line_no = 1")), landing2
+    )
+    again = feedio.as_sales_records(feedio.read_feed_folder(spark, landing2))
+    assert sorted(map(tuple, kept.collect()), key=repr) == sorted(map(tuple, again.collect()), key=repr)
+    summary = feedio.file_summary(feed).collect()[0]
+    # Count collected rows: a bare count() of a CSV read parses no column and
+    # so cannot see malformed records.
+    assert summary.n_records == len(kept.collect())
+    assert summary.n_records + summary.n_bad + summary.n_blank + 1 == len(rows)
