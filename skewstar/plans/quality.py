@@ -7,31 +7,52 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skewstar import workspace
-from skewstar.operators import dedupe, skew
+from skewstar.operators import dedupe
 from skewstar.sources.parquet import write_parquet
 from skewstar.sources.tables import products, sales_orders, sellers
 
 
-def _missing_keys(sales: DataFrame, dim: DataFrame, key: str) -> DataFrame:
-    """Distinct non-null fact keys that match no dimension row, flagged."""
-    used = sales.where(F.col(key).isNotNull()).select(key).distinct()
-    known = dim.where(F.col(key).isNotNull()).select(key)
-    return used.join(known, on=key, how="left_anti").withColumn(f"_{key}_missing", F.lit(True))
+def _dangling_keys(sales: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
+    """(column, key) for every distinct non-null fact key that matches no row
+    of its dimension, found for all key columns in one scan of the fact."""
+    used = (
+        sales.select(
+            F.explode(
+                F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).alias("key")) for c in dims])
+            ).alias("u")
+        )
+        .select("u.column", "u.key")
+        .where(F.col("key").isNotNull())
+        .distinct()
+    )
+    known = None
+    for column, dim in dims.items():
+        keys = dim.select(F.lit(column).alias("column"), F.col(column).alias("key"))
+        known = keys if known is None else known.unionByName(keys)
+    return used.join(known.where(F.col("key").isNotNull()), on=["column", "key"], how="left_anti")
 
 
 def orphan_sales(spark: SparkSession, base_dir: str, max_broadcast_rows: int = 1_000_000) -> DataFrame:
     """Sale rows whose product or seller id is missing from its dimension.
 
-    The dangling keys are found on distinct key values first (small: one row
-    per key), then attached to the sales rows by a broadcast join when their
-    number is checked to be at most ``max_broadcast_rows``, so the skewed
-    sales table is scanned without being shuffled.
+    The dangling keys of both columns are found in one pass over distinct
+    key values (small: one row per key), checkpointed, and, when their number
+    is checked to be at most ``max_broadcast_rows``, attached to the sales
+    rows by broadcast joins, so the skewed sales table is scanned without
+    being shuffled.  Beyond the bound the joins are shuffled.
     """
     sales = sales_orders(spark, base_dir)
-    bad_products = _missing_keys(sales, products(spark, base_dir), "product_id")
-    bad_sellers = _missing_keys(sales, sellers(spark, base_dir), "seller_id")
-    flagged = skew.join_small(sales, bad_products, "product_id", "left", max_broadcast_rows)
-    flagged = skew.join_small(flagged, bad_sellers, "seller_id", "left", max_broadcast_rows)
+    workspace.checkpoint_root(spark)
+    dangling = _dangling_keys(
+        sales, {"product_id": products(spark, base_dir), "seller_id": sellers(spark, base_dir)}
+    ).checkpoint(eager=True)
+    small = dangling.count() <= max_broadcast_rows
+    flagged = sales
+    for column in ("product_id", "seller_id"):
+        flags = dangling.where(F.col("column") == column).select(
+            F.col("key").alias(column), F.lit(True).alias(f"_{column}_missing")
+        )
+        flagged = flagged.join(F.broadcast(flags) if small else flags, on=column, how="left")
     pm = F.coalesce(F.col("_product_id_missing"), F.lit(False))
     sm = F.coalesce(F.col("_seller_id_missing"), F.lit(False))
     missing = F.when(pm & sm, F.lit("both")).when(pm, F.lit("product")).otherwise(F.lit("seller"))
