@@ -34,13 +34,15 @@ def approx_hot_products(spark: SparkSession, base_dir: str, share: float = 0.01)
 
 
 def revenue_quantiles(
-    spark: SparkSession, base_dir: str, qs=QUANTILES, accuracy: int = 10_000
+    spark: SparkSession, base_dir: str, qs=QUANTILES, accuracy: int = 1_000
 ) -> DataFrame:
     """Approximate quantiles of order revenue (price * pieces) over the join of
     sales and products.  The join broadcasts a catalog of checked size and
     otherwise salts the products too hot for one task
     (:func:`skewstar.operators.skew.join_skewed`); the quantile sketches are
-    built per task and merged."""
+    built per task and merged in one final task, so ``accuracy`` (rank error
+    at most ``1 / accuracy`` of the count) also sets the size of what that
+    task merges."""
     sales = sales_orders(spark, base_dir).select(
         "order_id", "loaded_at", "product_id", "num_pieces_sold"
     )
