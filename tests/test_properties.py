@@ -1,13 +1,20 @@
 """Randomised checks against brute-force Python versions on small inputs."""
 
 import collections
+import os
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from skewstar.operators import ranking, sketches, skew
 
-SETTINGS = settings(max_examples=12, deadline=None, suppress_health_check=list(HealthCheck))
+# A fixed example sequence by default; PROPERTY_EXAMPLES widens a run.
+SETTINGS = settings(
+    max_examples=int(os.environ.get("PROPERTY_EXAMPLES", "12")),
+    derandomize="PROPERTY_EXAMPLES" not in os.environ,
+    deadline=None,
+    suppress_health_check=list(HealthCheck),
+)
 
 keys = st.one_of(st.none(), st.integers(min_value=0, max_value=6))
 
