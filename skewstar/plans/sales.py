@@ -263,29 +263,43 @@ def hot_key_revenue_share(
     spark: SparkSession, base_dir: str, k: int = skew.DEFAULT_HOT_KEYS
 ) -> DataFrame:
     """Orders and revenue of the ``k`` hottest products against all others,
-    with each part's share of the total."""
+    with each part's share of the total.
+
+    Sales are reduced per product, tagged hot or cold by a broadcast of the
+    ``k`` hot ids, and summed for both parts in one aggregate whose single
+    row is then split into the two part rows.
+    """
     sales = sales_orders(spark, base_dir)
     hot = skew.hot_keys(sales, "product_id", k).select("product_id", F.lit(True).alias("_hot"))
     priced = agg.priced_pieces(sales, products(spark, base_dir))
-    tagged = priced.join(F.broadcast(hot), on="product_id", how="left").withColumn(
-        "part", F.when(F.col("_hot"), F.lit("hot")).otherwise(F.lit("cold"))
-    )
-    parts = agg.revenue_totals(tagged, ["part"])
-    both = spark.createDataFrame([("hot",), ("cold",)], "part string")
-    filled = both.join(parts, on="part", how="left").select(
-        "part",
-        F.coalesce(F.col("orders"), F.lit(0)).alias("orders"),
-        F.coalesce(F.col("revenue"), F.lit(0)).alias("revenue"),
+    tagged = priced.join(F.broadcast(hot), on="product_id", how="left")
+    is_hot = F.col("_hot").isNotNull()
+    revenue = F.col("price") * F.col("pieces")
+
+    def total(value, part):
+        return F.coalesce(F.sum(F.when(part, value)), F.lit(0)).cast("long")
+
+    sums = tagged.agg(
+        total(F.col("n_rows"), is_hot).alias("hot_orders"),
+        total(F.col("n_rows"), ~is_hot).alias("cold_orders"),
+        total(revenue, is_hot).alias("hot_revenue"),
+        total(revenue, ~is_hot).alias("cold_revenue"),
     )
-    # The share window runs over the two part rows only.
-    whole = Window.partitionBy()
-    return filled.select(
-        "part",
-        "orders",
-        "revenue",
-        safe_ratio(F.col("orders"), F.sum("orders").over(whole)).alias("order_share"),
-        safe_ratio(F.col("revenue"), F.sum("revenue").over(whole)).alias("revenue_share"),
+    all_orders = F.col("hot_orders") + F.col("cold_orders")
+    all_revenue = F.col("hot_revenue") + F.col("cold_revenue")
+    parts = F.array(
+        *[
+            F.struct(
+                F.lit(name).alias("part"),
+                F.col(f"{name}_orders").alias("orders"),
+                F.col(f"{name}_revenue").alias("revenue"),
+                safe_ratio(F.col(f"{name}_orders"), all_orders).alias("order_share"),
+                safe_ratio(F.col(f"{name}_revenue"), all_revenue).alias("revenue_share"),
+            )
+            for name in ("hot", "cold")
+        ]
     )
+    return sums.select(F.explode(parts).alias("p")).select("p.*")
 
 
 HOT_KEY_REVENUE_SHARE_SQL = """
