@@ -112,12 +112,18 @@ def compact(spark: SparkSession, out_dir: str, keys: Sequence[str], schema: Stru
     return that batch id (None when nothing has been logged).  Safe to run
     while the stream keeps appending: later batches stay in the log, and a
     compaction that stops half-way leaves a folder readers ignore."""
-    if not workspace.path_exists(spark, _log(out_dir)):
+    # Committed batches are the log's epoch=<n> folders; listing their names
+    # avoids opening every log file.
+    epochs = [
+        int(name.split("=", 1)[1])
+        for name in workspace.list_folder(spark, _log(out_dir))
+        if name.startswith(f"{EPOCH}=")
+    ]
+    if not epochs:
         return None
-    log = spark.read.schema(_log_schema(schema)).parquet(_log(out_dir))
-    upto = log.agg(F.max(EPOCH)).collect()[0][0]
+    upto = max(epochs)
     newest = _newest_snapshot(spark, out_dir)
-    if upto is None or (newest is not None and newest[0] >= upto):
+    if newest is not None and newest[0] >= upto:
         return upto
     current = _latest(_rows(spark, out_dir, schema, upto), keys, schema)
     current.write.parquet(f"{_snapshots(out_dir)}/upto={upto}-{uuid.uuid4().hex[:12]}")
