@@ -60,3 +60,11 @@ def test_dedupe_limits_each_key_before_the_shuffle(spark):
     latest = dedupe.latest_per_key(sales_orders(spark, data_dir("sf0.01")), "order_id", "loaded_at")
     plan = latest._jdf.queryExecution().executedPlan().toString()
     assert "WindowGroupLimit" in plan and "Partial" in plan
+
+
+def test_revenue_quantiles_broadcasts_a_small_catalog(spark):
+    from skewstar.plans import sketches
+
+    plan = _plan(sketches.revenue_quantiles(spark, data_dir("sf0.01")))
+    assert "BroadcastHashJoin" in plan
+    assert "SortMergeJoin" not in plan and "salt" not in plan
