@@ -1,0 +1,169 @@
+"""Latent semantic vectors of words, from all passages of a corpus.
+
+The corpus is a matrix of passages by hashed terms with TF-IDF weights.  Its
+leading singular directions come from a randomised decomposition: every task
+multiplies its passages with a random matrix and back, the small products are
+summed over tasks, and the driver factors the sum.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+TERM_BITS = 15
+TERMS = 1 << TERM_BITS
+DIMENSIONS = 128
+#: Words in a passage whose weights are counted together.
+PASSAGE_WORDS = 32
+#: Bytes of text handled at once, and how many of them two parts of a long text share.
+PART_BYTES, SHARED_BYTES = 1 << 18, 1 << 13
+#: Terms in a row of the sketch, and sketches summed at the first level.
+BLOCK_TERMS, FAN_IN = 1024, 64
+SEED = 20
+
+
+def _fold() -> np.ndarray:
+    """Each byte lower-cased if it belongs to a word, else 0."""
+    return np.array([ord(chr(b).lower()) if b < 128 and chr(b).isalnum() else b * (b >= 128) for b in range(256)], dtype=np.uint64)
+
+
+class TermHasher:
+    """Finds the words of UTF-8 text and their terms, all at once.
+
+    A word's hash is a polynomial of its bytes, read from running sums.
+    """
+
+    def __init__(self):
+        size, base = 2 * PART_BYTES + SHARED_BYTES, 0x9E3779B97F4A7C15
+        self.fold = _fold()
+        self.powers = np.cumprod(np.full(size, base, dtype=np.uint64))
+        self.inverse = np.cumprod(np.full(size, pow(base, -1, 1 << 64), dtype=np.uint64))
+
+    def __call__(self, text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """``(terms, starts, ends)`` of the words in order."""
+        folded = self.fold[np.frombuffer(text, dtype=np.uint8)]
+        edges = np.flatnonzero(np.diff(folded > 0, prepend=False, append=False))
+        starts, ends = edges[::2], edges[1::2]
+        sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(folded * self.powers[: len(folded)])))
+        mixed = (sums[ends] - sums[starts]) * self.inverse[starts]
+        mixed = (mixed ^ (mixed >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
+        return (mixed >> np.uint64(64 - TERM_BITS)).astype(np.int64), starts, ends
+
+
+def parts_of(texts: list[bytes | None]) -> Iterator[tuple[bytes, np.ndarray, np.ndarray]]:
+    """Texts joined by spaces to parts of bounded size, with the row and start
+    of each piece.  Pieces of a long text overlap, so a passage is whole in one."""
+    pieces, rows, starts, size = [], [], [], 0
+    for row, text in enumerate(texts):
+        at, text = 0, text or b""
+        while True:
+            end = text.rfind(b" ", at + SHARED_BYTES, at + PART_BYTES) if len(text) - at > PART_BYTES else len(text)
+            end = at + PART_BYTES if end < 0 else end
+            pieces.append(text[at:end])
+            rows.append(row)
+            starts.append(size)
+            size += end - at + 1
+            if size >= PART_BYTES:
+                yield b" ".join(pieces), np.array(rows), np.array(starts)
+                pieces, rows, starts, size = [], [], [], 0
+            if end == len(text):
+                break
+            at = max(text.rfind(b" ", at, end - SHARED_BYTES), end - 2 * SHARED_BYTES, at + 1)
+    if pieces:
+        yield b" ".join(pieces), np.array(rows), np.array(starts)
+
+
+def passages(word_starts: np.ndarray, piece_starts: np.ndarray) -> np.ndarray:
+    """The first word of each passage: one in ``PASSAGE_WORDS`` of every piece."""
+    first = np.unique(np.searchsorted(word_starts, piece_starts))
+    first = first[first < len(word_starts)]
+    place = np.arange(len(word_starts)) - np.repeat(first, np.diff(first, append=len(word_starts)))
+    return np.flatnonzero(place % PASSAGE_WORDS == 0)
+
+
+def term_weights(texts: DataFrame) -> np.ndarray:
+    """Inverse passage frequency of every term, over all passages of ``texts``."""
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        hasher, totals = TermHasher(), np.zeros(TERMS + 1, dtype=np.int64)
+        for batch in batches:
+            for text, _, piece_starts in parts_of(batch["text"].tolist()):
+                terms, starts, _ = hasher(text)
+                if len(terms):
+                    first = passages(starts, piece_starts)
+                    owner = np.repeat(np.arange(len(first)), np.diff(first, append=len(terms)))
+                    pairs = np.sort((owner << TERM_BITS | terms).astype(np.uint32))
+                    new = np.diff(pairs, prepend=pairs[0] ^ np.uint32(1)) != 0
+                    totals[:TERMS] += np.bincount(pairs[new] & np.uint32(TERMS - 1), minlength=TERMS)
+                    totals[TERMS] += len(first)
+        seen = np.flatnonzero(totals)
+        yield pd.DataFrame({"term": seen, "n": totals[seen]})
+
+    rows = texts.mapInPandas(count, "term long, n long").groupBy("term").agg(F.sum("n").alias("n")).collect()
+    frequency = np.zeros(TERMS + 1)
+    frequency[[row["term"] for row in rows]] = [row["n"] for row in rows]
+    return np.log((frequency[TERMS] + 1) / (frequency[:TERMS] + 1)).astype(np.float32)
+
+
+def _random_matrix() -> np.ndarray:
+    return np.random.default_rng(SEED).standard_normal((TERMS, DIMENSIONS), dtype=np.float32)
+
+
+def _add_up(frames: DataFrame, *keys: str) -> DataFrame:
+    def add(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+        total = sum(np.frombuffer(values, dtype=np.float32) for values in rows["values"])
+        return pd.DataFrame({"block": [key[0]], "part": [rows["part"].iloc[0]], "values": [total.tobytes()]})
+
+    return frames.groupBy(*keys).applyInPandas(add, frames.schema)
+
+
+def latent_terms(texts: DataFrame) -> np.ndarray:
+    """A vector for each term such that texts are compared by the sums of
+    their words' vectors.
+
+    ``texts`` has one binary column ``text`` in UTF-8.  What tasks send and
+    the driver holds depends on the fixed numbers of terms and dimensions
+    alone.  Directions are scaled to equal variance, so that the frequent
+    words of a language don't make all its passages alike.
+    """
+    weights = term_weights(texts)
+    sent = texts.sparkSession.sparkContext.broadcast(weights)
+
+    def sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        from pyspark import TaskContext
+
+        hasher, weight = TermHasher(), sent.value
+        random = _random_matrix() * weight[:, None]
+        product = np.zeros((TERMS, DIMENSIONS), dtype=np.float32)
+        for batch in batches:
+            for text, _, piece_starts in parts_of(batch["text"].tolist()):
+                terms, starts, _ = hasher(text)
+                if not len(terms):
+                    continue
+                first = passages(starts, piece_starts)
+                norms = np.add.reduceat(weight[terms] ** 2, first) + 1e-9
+                projected = np.add.reduceat(random[terms], first, axis=0) / norms[:, None]
+                owner = np.repeat(np.arange(len(first)), np.diff(first, append=len(terms)))
+                order = np.argsort(terms)
+                groups = np.flatnonzero(np.diff(terms[order], prepend=-1))
+                product[terms[order][groups]] += np.add.reduceat(projected[owner[order]], groups, axis=0)
+        product *= weight[:, None]
+        part = TaskContext.get().partitionId() // FAN_IN
+        for block in range(0, TERMS, BLOCK_TERMS):
+            values = product[block : block + BLOCK_TERMS].tobytes()
+            yield pd.DataFrame({"block": [block], "part": [part], "values": [values]})
+
+    sums = texts.mapInPandas(sketch, "block long, part long, values binary")
+    product = np.zeros((TERMS, DIMENSIONS))
+    for row in _add_up(_add_up(sums, "block", "part"), "block").collect():
+        product[row["block"] : row["block"] + BLOCK_TERMS] = np.frombuffer(row["values"], np.float32).reshape(-1, DIMENSIONS)
+    inner = _random_matrix().T.astype(np.float64) @ product
+    values, vectors = np.linalg.eigh((inner + inner.T) / 2)
+    strong = values > max(values.max(), 1e-12) * 1e-6
+    left, scale, _ = np.linalg.svd(product @ (vectors[:, strong] / np.sqrt(values[strong])), full_matrices=False)
+    return (left / np.maximum(scale, 1e-9) * weights[:, None]).astype(np.float32)
