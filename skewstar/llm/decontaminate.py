@@ -17,12 +17,12 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skewstar.llm.latent_terms import TermHasher, latent_terms, parts_of
+from skewstar.llm.latent_terms import TermHasher, latent_terms, parts_of, rows_of_words, sum_of_vectors, with_blank
 
 #: Words of a passage that is compared, and words from one to the next.
 WINDOW_WORDS, STRIDE_WORDS = 24, 8
 #: Cosine from which a passage is a candidate.
-LEAST_COSINE = 0.6
+LEAST_COSINE = 0.55
 #: Share of an item's words in order that shows a copy, and that does with the answer.
 COPIED, REWORDED = 0.8, 0.6
 #: Where an item has no answer of its own, its last words stand for it.
@@ -40,27 +40,37 @@ def words_of(text: bytes) -> list[bytes]:
 class Item:
     """A benchmark item, prepared for comparing word sequences."""
 
-    def __init__(self, item_id: int, text: bytes, answer: bytes | None):
+    def __init__(self, item_id: int, text: bytes, answer: bytes | None, terms: list[int]):
         self.item_id, self.words = item_id, words_of(text)
         self.answer = b" ".join(words_of(answer) if answer else self.words[-ANSWER_WORDS:])
-        self.places: dict[bytes, int] = defaultdict(int)
-        for place, word in enumerate(self.words):
-            self.places[word] |= 1 << place
+        self.word_places, self.term_places = self._places(self.words), self._places(terms)
 
-    def shared_in_order(self, words: list[bytes]) -> float:
+    @staticmethod
+    def _places(words: list) -> dict:
+        places: dict = defaultdict(int)
+        for place, word in enumerate(words):
+            places[word] |= 1 << place
+        return dict(places)
+
+    def shared_in_order(self, words: list, places: dict) -> float:
         """The longest common subsequence with ``words``, as a share of the
         item.  Zero bits of ``open_places`` mark the item's matched places."""
         whole = (1 << len(self.words)) - 1
         open_places = whole
         for word in words:
-            if word in self.places:
-                matched = open_places & self.places[word]
+            if word in places:
+                matched = open_places & places[word]
                 open_places = (open_places + matched | open_places - matched) & whole
         return 1 - open_places.bit_count() / len(self.words)
 
-    def is_in(self, words: list[bytes]) -> tuple[float, bool, bool]:
-        """``(share in order, answer found, contaminated)``."""
-        share = self.shared_in_order(words)
+    def is_in(self, terms: list[int], text: bytes) -> tuple[float, bool, bool]:
+        """``(share in order, answer found, contaminated)`` for a stretch of
+        text and its terms.  Equal words have equal terms, so most stretches
+        are ruled out before their words are read."""
+        if self.shared_in_order(terms, self.term_places) < REWORDED:
+            return 0.0, False, False
+        words = words_of(text)
+        share = self.shared_in_order(words, self.word_places)
         answered = share >= REWORDED and b" %b " % self.answer in b" %b " % b" ".join(words)
         return share, answered, share >= COPIED or answered
 
@@ -97,22 +107,24 @@ def contaminated(
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         rows, vectors = sent.value
-        known, hasher = [Item(*row) for row in rows], TermHasher()
+        hasher = TermHasher()
+        known = [Item(*row, hasher(row[1])[0].tolist()) for row in rows]
         targets = np.stack([vectors[hasher(text)[0]].sum(axis=0) for _, text, _ in rows]) if rows else np.zeros((0, 1))
         targets /= np.linalg.norm(targets, axis=1, keepdims=True) + 1e-9
+        padded = with_blank(vectors) if rows else None
         for batch in batches:
             ids, found = batch["doc_id"].astype("Int64"), {}
             for text, owners, piece_starts in parts_of(batch["text"].tolist()) if rows else ():
                 terms, starts, ends = hasher(text)
                 bounds = np.append(np.searchsorted(starts, piece_starts), len(terms))
-                counts = np.diff(bounds)
-                sums = np.concatenate((np.zeros((1, vectors.shape[1]), np.float32), np.cumsum(vectors[terms], axis=0)))
-                windows = np.where(counts > 0, 1 + np.maximum(0, counts - WINDOW_WORDS + STRIDE_WORDS - 1) // STRIDE_WORDS, 0)
-                piece = np.repeat(np.arange(len(counts)), windows)
-                place = np.arange(len(piece)) - np.repeat(np.cumsum(windows) - windows, windows)
-                begin = bounds[piece] + place * STRIDE_WORDS
+                strides, stride_bounds = rows_of_words(terms, starts, piece_starts, STRIDE_WORDS)
+                sums = sum_of_vectors(padded, strides)
+                piece = np.repeat(np.arange(len(piece_starts)), np.diff(stride_bounds))
+                passage = sums.copy()  # a passage begins at every stride and takes in those that follow in its piece
+                for step in range(1, WINDOW_WORDS // STRIDE_WORDS):
+                    passage[:-step] += sums[step:] * (piece[step:] == piece[:-step])[:, None]
+                begin = bounds[piece] + (np.arange(len(piece)) - stride_bounds[piece]) * STRIDE_WORDS
                 end = np.minimum(begin + WINDOW_WORDS, bounds[piece + 1])
-                passage = sums[end] - sums[begin]
                 passage /= np.linalg.norm(passage, axis=1, keepdims=True) + 1e-9
                 cosines = passage @ targets.T
                 near = cosines >= LEAST_COSINE
@@ -123,7 +135,7 @@ def contaminated(
                     one, owner = known[item], owners[piece[window]]
                     first = max(begin[window] - len(one.words), bounds[piece[window]])
                     last = min(end[window] + len(one.words), bounds[piece[window] + 1]) - 1
-                    share, answered, holds = one.is_in(words_of(text[starts[first] : ends[last]]))
+                    share, answered, holds = one.is_in(terms[first : last + 1].tolist(), text[starts[first] : ends[last]])
                     if holds and share > found.get((owner, item), (0, 0))[1]:
                         found[owner, item] = (float(cosines[window, item]), share, answered)
             result = [(ids.iloc[owner], known[item].item_id, *values) for (owner, item), values in found.items()]

@@ -21,7 +21,7 @@ DIMENSIONS = 128
 #: Words in a passage whose weights are counted together.
 PASSAGE_WORDS = 32
 #: Bytes of text handled at once, and how many of them two parts of a long text share.
-PART_BYTES, SHARED_BYTES = 1 << 18, 1 << 13
+PART_BYTES, SHARED_BYTES = 1 << 19, 1 << 13
 #: Terms in a row of the sketch, and sketches summed at the first level.
 BLOCK_TERMS, FAN_IN = 1024, 64
 SEED = 20
@@ -78,12 +78,29 @@ def parts_of(texts: list[bytes | None]) -> Iterator[tuple[bytes, np.ndarray, np.
         yield b" ".join(pieces), np.array(rows), np.array(starts)
 
 
-def passages(word_starts: np.ndarray, piece_starts: np.ndarray) -> np.ndarray:
-    """The first word of each passage: one in ``PASSAGE_WORDS`` of every piece."""
-    first = np.unique(np.searchsorted(word_starts, piece_starts))
-    first = first[first < len(word_starts)]
-    place = np.arange(len(word_starts)) - np.repeat(first, np.diff(first, append=len(word_starts)))
-    return np.flatnonzero(place % PASSAGE_WORDS == 0)
+def rows_of_words(terms: np.ndarray, word_starts: np.ndarray, piece_starts: np.ndarray, width: int):
+    """``(words, bounds)``: the terms of each piece in rows of ``width``, the
+    last row filled up with the number ``TERMS``, and the first row of each
+    piece, followed by the number of rows."""
+    first = np.searchsorted(word_starts, piece_starts)
+    counts = np.diff(first, append=len(terms))
+    bounds = np.concatenate(([0], np.cumsum(-(-counts // width))))
+    words = np.full(bounds[-1] * width, TERMS)
+    words[np.arange(len(terms)) + np.repeat(bounds[:-1] * width - first, counts)] = terms
+    return words.reshape(-1, width), bounds
+
+
+def sum_of_vectors(vectors: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """The sum of each row's word vectors; ``vectors`` ends with zeros for ``TERMS``."""
+    total = np.zeros((len(words), vectors.shape[1]), dtype=np.float32)
+    for column in words.T:
+        total += vectors[column]
+    return total
+
+
+def with_blank(vectors: np.ndarray) -> np.ndarray:
+    """``vectors`` and zeros for the number ``TERMS``, which fills up rows."""
+    return np.concatenate((vectors, np.zeros_like(vectors[:1])))
 
 
 def term_weights(texts: DataFrame) -> np.ndarray:
@@ -94,13 +111,11 @@ def term_weights(texts: DataFrame) -> np.ndarray:
         for batch in batches:
             for text, _, piece_starts in parts_of(batch["text"].tolist()):
                 terms, starts, _ = hasher(text)
-                if len(terms):
-                    first = passages(starts, piece_starts)
-                    owner = np.repeat(np.arange(len(first)), np.diff(first, append=len(terms)))
-                    pairs = np.sort((owner << TERM_BITS | terms).astype(np.uint32))
-                    new = np.diff(pairs, prepend=pairs[0] ^ np.uint32(1)) != 0
-                    totals[:TERMS] += np.bincount(pairs[new] & np.uint32(TERMS - 1), minlength=TERMS)
-                    totals[TERMS] += len(first)
+                words, _ = rows_of_words(terms, starts, piece_starts, PASSAGE_WORDS)
+                words = np.sort(words.astype(np.uint16), axis=1)
+                new = np.diff(words, axis=1, prepend=np.uint16(TERMS + 1)) != 0
+                totals[:TERMS] += np.bincount(words[new], minlength=TERMS + 1)[:TERMS]
+                totals[TERMS] += len(words)
         seen = np.flatnonzero(totals)
         yield pd.DataFrame({"term": seen, "n": totals[seen]})
 
@@ -138,20 +153,19 @@ def latent_terms(texts: DataFrame) -> np.ndarray:
         from pyspark import TaskContext
 
         hasher, weight = TermHasher(), sent.value
-        random = _random_matrix() * weight[:, None]
-        product = np.zeros((TERMS, DIMENSIONS), dtype=np.float32)
+        random = with_blank(_random_matrix() * weight[:, None])
+        squares = np.append(weight**2, np.float32(0))
+        product = np.zeros((DIMENSIONS, TERMS))
         for batch in batches:
             for text, _, piece_starts in parts_of(batch["text"].tolist()):
                 terms, starts, _ = hasher(text)
-                if not len(terms):
-                    continue
-                first = passages(starts, piece_starts)
-                norms = np.add.reduceat(weight[terms] ** 2, first) + 1e-9
-                projected = np.add.reduceat(random[terms], first, axis=0) / norms[:, None]
-                owner = np.repeat(np.arange(len(first)), np.diff(first, append=len(terms)))
-                order = np.argsort(terms)
-                groups = np.flatnonzero(np.diff(terms[order], prepend=-1))
-                product[terms[order][groups]] += np.add.reduceat(projected[owner[order]], groups, axis=0)
+                words, _ = rows_of_words(terms, starts, piece_starts, PASSAGE_WORDS)
+                projected = sum_of_vectors(random, words) / (squares[words].sum(axis=1, keepdims=True) + 1e-9)
+                owner = np.flatnonzero(words.ravel() < TERMS) // PASSAGE_WORDS
+                terms = words.ravel()[words.ravel() < TERMS]
+                for total, values in zip(product, np.ascontiguousarray(projected.T)):
+                    total += np.bincount(terms, values[owner], minlength=TERMS)
+        product = product.T.astype(np.float32)
         product *= weight[:, None]
         part = TaskContext.get().partitionId() // FAN_IN
         for block in range(0, TERMS, BLOCK_TERMS):
