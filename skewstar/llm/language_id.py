@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skewstar.llm.tokens import slices
@@ -103,23 +103,24 @@ def train(labelled: DataFrame, text_column: str = "text", language_column: str =
     return languages, np.log(counts / counts.sum(axis=0)), np.log(documents / max(documents.sum(), 1))
 
 
-def predict(docs: DataFrame, model, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """``(doc_id, lang_pred, score)`` of every row, from its whole text alone.
+def language_of(docs: DataFrame, model, text_column: str = "text") -> Column:
+    """A column ``struct<lang_pred, score>`` for rows of ``docs``, computed from
+    the whole text alone.
 
     ``score`` is the posterior probability of the predicted language.  A text
     that is null or has no letter is ``und`` with score 1, and without any
-    learned language every text is ``und`` with score 0.  Other columns are
-    not read.
+    learned language every text is ``und``, with score 0 if it has letters.
     """
     languages, weights, priors = model
     sent = docs.sparkSession.sparkContext.broadcast(weights.astype(np.float32))
 
-    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    @F.pandas_udf("lang_pred string, score double")
+    def predict(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         letters, table = letter_table(), sent.value
-        for batch in batches:
+        for batch in texts:
             totals = np.zeros((len(batch), len(languages)))
             has_letters = np.zeros(len(batch), dtype=bool)
-            for text, rows, starts in batches_of(batch["text"].tolist()):
+            for text, rows, starts in batches_of(batch.tolist()):
                 for places, found in ngrams(text, letters):
                     bounds = np.searchsorted(places, starts)
                     full = np.flatnonzero(np.diff(bounds, append=len(places)))
@@ -128,19 +129,16 @@ def predict(docs: DataFrame, model, id_column: str = "doc_id", text_column: str
                         if languages:
                             sums = np.add.reduceat(table[found], bounds[full], axis=0, dtype=np.float64)
                             np.add.at(totals, rows[full], sums)
-            result = pd.DataFrame({"doc_id": batch["doc_id"].astype("Int64"), "lang_pred": UNKNOWN, "score": 1.0})
-            if languages:
+            result = pd.DataFrame({"lang_pred": UNKNOWN, "score": np.where(has_letters, 0.0, 1.0)}, index=batch.index)
+            if languages and len(batch):
                 totals += priors
                 best = totals.argmax(axis=1)
                 share = 1 / np.exp(totals - totals.max(axis=1, keepdims=True)).sum(axis=1)
                 result["lang_pred"] = np.where(has_letters, np.array(languages, dtype=object)[best], UNKNOWN)
                 result["score"] = np.where(has_letters, share, 1.0)
-            else:
-                result["score"] = np.where(has_letters, 0.0, 1.0)
             yield result
 
-    chosen = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))
-    return chosen.mapInPandas(score, "doc_id long, lang_pred string, score double")
+    return predict(F.col(text_column))
 
 
 def held_out(id_column: str = "doc_id"):
@@ -152,4 +150,6 @@ def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
     """The predicted language of every document, learned from those not held out."""
     docs = spark.read.parquet(f"{base_dir}/documents.parquet")
     model = train(docs.where(~held_out()))
-    return predict(docs, model).select("doc_id", held_out().alias("held_out"), "lang_pred", "score")
+    return docs.select("doc_id", held_out().alias("held_out"), language_of(docs, model).alias("found")).select(
+        "doc_id", "held_out", "found.*"
+    )
