@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skewstar.llm.decontaminate import contaminated
-from skewstar.llm.language_id import UNKNOWN, held_out, predict, train
+from skewstar.llm.language_id import UNKNOWN, held_out, language_of, train
 from skewstar.llm.near_dedup import near_duplicates
 from skewstar.llm.packing import pack_with_vocabulary
 from skewstar.llm.substring_dedup import remove_repeats
@@ -27,9 +27,10 @@ def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
 def identify_language(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Sets ``lang`` to the language predicted from the text, and leaves out
     documents without any letter, which have none."""
-    found = predict(docs, train(docs.where(~held_out()))).select("doc_id", F.col("lang_pred").alias("predicted"))
-    rows = docs.join(found.distinct(), "doc_id").where(F.col("predicted") != UNKNOWN)
-    return rows.select(*[F.col("predicted").alias(c) if c == "lang" else F.col(c) for c in docs.columns])
+    language = language_of(docs, train(docs.where(~held_out())))["lang_pred"]
+    others = [c for c in docs.columns if c != "lang"]
+    rows = docs.select(F.struct(*others).alias("doc"), language.alias("lang")).where(F.col("lang") != UNKNOWN)
+    return rows.select("doc.*", "lang").select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
