@@ -138,7 +138,8 @@ def language_of(docs: DataFrame, model, text_column: str = "text") -> Column:
                 result["score"] = np.where(has_letters, share, 1.0)
             yield result
 
-    return predict(F.col(text_column))
+    # Marked so that a filter on the result isn't moved below it, which would compute it twice.
+    return predict.asNondeterministic()(F.col(text_column))
 
 
 def held_out(id_column: str = "doc_id"):

@@ -153,6 +153,8 @@ def remove_repeats(
             }
         )
 
+    # Marked so that a filter on the result isn't moved below it, which would compute it twice.
+    cut = cut.asNondeterministic()
     joined = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc")).join(
         repeats, F.col(f"doc.`{id_column}`") == F.col("repeat_id"), "left"
     )
