@@ -24,6 +24,9 @@ PASSAGE_WORDS = 32
 PART_BYTES, SHARED_BYTES = 1 << 19, 1 << 13
 #: Terms in a row of the sketch, and sketches summed at the first level.
 BLOCK_TERMS, FAN_IN = 1024, 64
+#: Tasks for each core that learn from the texts.  Each sends a sketch of fixed
+#: size, so more of them would shuffle more, however small their inputs.
+TASKS_PER_CORE = 3
 SEED = 20
 
 
@@ -146,6 +149,7 @@ def latent_terms(texts: DataFrame) -> np.ndarray:
     alone.  Directions are scaled to equal variance, so that the frequent
     words of a language don't make all its passages alike.
     """
+    texts = texts.coalesce(TASKS_PER_CORE * texts.sparkSession.sparkContext.defaultParallelism)
     weights = term_weights(texts)
     sent = texts.sparkSession.sparkContext.broadcast(weights)
 
