@@ -50,9 +50,10 @@ def build_directory(rows: DataFrame, max_bytes: int) -> DataFrame:
             .checkpoint()
         )
         large = buckets.where(F.col("shard_bytes") > max_bytes)
-        parents = large.select(
+        left = F.shiftleft("prefix", 1)
+        parents = large.where(F.col("depth") < HASH_BITS).select(
             (F.col("depth") + 1).alias("depth"),
-            F.explode(F.array(F.col("prefix") * 2, F.col("prefix") * 2 + 1)).alias("prefix"),
+            F.explode(F.array(left, left.bitwiseOR(F.lit(1)))).alias("prefix"),
         )
         fits = F.col("shard_bytes") <= max_bytes
         split = buckets.join(parents, ["depth", "prefix"], "left_semi")

@@ -57,7 +57,9 @@ class WordTokenizer(dict):
 
     def __missing__(self, word: str) -> bytes:
         core = word.rstrip(END_MARKS)
-        if core != word and core.isalpha():  # marks after a letter start a token of their own
+        # Marks after a letter start a token of their own, unless the letter's
+        # normal form ends in an accent, which they would join.
+        if core != word and core.isalpha() and unicodedata.normalize("NFC", core).lower().isalpha():
             ids = self[core] + self[word[len(core) :]]
         elif word.isascii() and word.isalpha():
             lowered = word.lower()
