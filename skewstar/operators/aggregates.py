@@ -101,13 +101,21 @@ def top_item_per_group(counts: DataFrame, group: str, item: str, cnt: str = "cnt
 def key_skew(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Skew profile of each of ``columns`` in one scan: row count, nulls,
     distinct non-null values, the most frequent value (ties to the smaller)
-    and its share of all rows."""
+    and its share of all rows.  An empty table has a row for each column too."""
     stacked = df.select(
         F.explode(
             F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("key")) for c in columns])
         ).alias("kv")
     ).select("kv.column_name", "kv.key")
     counts = stacked.groupBy("column_name", "key").agg(F.count(F.lit(1)).alias("cnt"))
+    none = F.array(*[F.lit(c) for c in columns])
+    counts = counts.unionByName(
+        df.sparkSession.range(1).select(
+            F.explode(none).alias("column_name"),
+            F.lit(None).cast(counts.schema["key"].dataType).alias("key"),
+            F.lit(0).cast("long").alias("cnt"),
+        )
+    )
     is_null = F.col("key").isNull()
     top = F.min(F.when(~is_null, F.struct((-F.col("cnt")).alias("neg"), F.col("key").alias("k"))))
     summary = counts.groupBy("column_name").agg(

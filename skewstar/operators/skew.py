@@ -50,16 +50,15 @@ def hot_keys(fact: DataFrame, key: str, k: int = DEFAULT_HOT_KEYS) -> DataFrame:
     return key_counts(fact, key).orderBy(F.col("cnt").desc(), F.col(key).asc()).limit(k)
 
 
-def adaptive_salts(hot: DataFrame, rows_per_salt: int, max_salts: int = 10_000) -> DataFrame:
+def adaptive_salts(hot: DataFrame, rows_per_salt: int) -> DataFrame:
     """Give each hot key (with its ``cnt``) its own number of salts,
-    ``n_salts = ceil(cnt / rows_per_salt)`` clamped to ``1..max_salts``, so
-    every salted bucket holds about ``rows_per_salt`` fact rows however large
-    the key grows.  The dimension then gains ``sum(n_salts) - k`` rows at most
-    ``k * (max_salts - 1)``."""
-    if rows_per_salt < 1 or max_salts < 1:
-        raise ValueError("rows_per_salt and max_salts must be positive")
+    ``n_salts = ceil(cnt / rows_per_salt)``, so every salted bucket holds about
+    ``rows_per_salt`` fact rows however large the key grows.  The dimension
+    gains at most one row for every ``rows_per_salt`` fact rows."""
+    if rows_per_salt < 1:
+        raise ValueError("rows_per_salt must be positive")
     n = F.ceil(F.col("cnt") / F.lit(float(rows_per_salt)))
-    return hot.withColumn("n_salts", F.least(F.lit(max_salts), F.greatest(F.lit(1), n)).cast("int"))
+    return hot.withColumn("n_salts", F.greatest(F.lit(1), n).cast("int"))
 
 
 def _salt_counts(hot: DataFrame, key: str, salts: int) -> DataFrame:
@@ -187,16 +186,16 @@ def join_skewed(
     how: str = "inner",
     max_broadcast_rows: int = 1_000_000,
     rows_per_salt: int = 5_000_000,
-    k: int = DEFAULT_HOT_KEYS,
     hash_columns: Sequence[str] | None = None,
 ) -> DataFrame:
     """Join a skewed fact table to a dimension with the cheapest safe plan.
 
     * A dimension of at most ``max_broadcast_rows`` rows (counted) is
       broadcast: the fact table is not shuffled at all.
-    * Otherwise an inner join is salted on the hot keys that need it: of the
-      ``k`` most frequent keys, those with more than ``rows_per_salt`` rows get
-      ``ceil(rows / rows_per_salt)`` salts each; all other rows keep salt 0.
+    * Otherwise an inner join is salted on the keys that need it: every key
+      with more than ``rows_per_salt`` rows gets ``ceil(rows / rows_per_salt)``
+      salts; all other rows keep salt 0.  There is at most one such key for
+      every ``rows_per_salt`` rows.
     * Other join types use a shuffled join, whose skewed partitions adaptive
       execution splits.
 
@@ -207,5 +206,5 @@ def join_skewed(
         return fact.join(F.broadcast(dim), on=key, how=how)
     if how != "inner":
         return fact.join(dim, on=key, how=how)
-    hot = adaptive_salts(hot_keys(fact, key, k), rows_per_salt).where(F.col("n_salts") > 1)
+    hot = adaptive_salts(key_counts(fact, key).where(F.col("cnt") > rows_per_salt), rows_per_salt)
     return salted_join(fact, dim, key, hash_columns=hash_columns, hot=hot).drop("salt")

@@ -91,21 +91,15 @@ def register_bill_hash(spark: SparkSession, name: str = BILL_HASH_FUNCTION):
 
 def hashed_bills_udf(spark: SparkSession, base_dir: str) -> DataFrame:
     """The hashed bills through the registered Python function, called from
-    SQL text; :func:`hashed_bills_udf_api` calls it from the DataFrame API."""
-    register_bill_hash(spark)
+    SQL text for even orders and from the DataFrame API for all others."""
+    fn = register_bill_hash(spark)
     sales = sales_orders(spark, base_dir)
-    return spark.sql(
-        f"SELECT order_id, {BILL_HASH_FUNCTION}(order_id, bill_raw_text) AS hashed_bill FROM {{sales}}",
+    even = spark.sql(
+        f"SELECT order_id, {BILL_HASH_FUNCTION}(order_id, bill_raw_text) AS hashed_bill FROM {{sales}} WHERE order_id % 2 = 0",
         sales=sales,
     )
-
-
-def hashed_bills_udf_api(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The same rows as :func:`hashed_bills_udf`, calling the registered
-    function through the DataFrame API."""
-    fn = register_bill_hash(spark)
-    sales = sales_orders(spark, base_dir)
-    return sales.select("order_id", fn(F.col("order_id"), F.col("bill_raw_text")).alias("hashed_bill"))
+    others = sales.where(F.col("order_id").isNull() | (F.col("order_id") % 2 != 0))
+    return even.unionByName(others.select("order_id", fn("order_id", "bill_raw_text").alias("hashed_bill")))
 
 
 def duplicate_hashes(hashed: DataFrame) -> DataFrame:

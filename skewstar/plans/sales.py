@@ -349,13 +349,13 @@ def target_share_broadcast(
     task, so the skewed sales are not redistributed for the join.
 
     The broadcast happens only after checking that the seller table has at
-    most ``max_broadcast_rows`` rows; a larger seller table goes through the
-    salted join instead.
+    most ``max_broadcast_rows`` rows; a larger one is refused, and
+    :func:`target_share` gives the same result for it.
     """
     sales = sales_orders(spark, base_dir)
     targets = sellers(spark, base_dir).select("seller_id", "daily_target")
     if not skew.fits_in_rows(targets, max_broadcast_rows):
-        return target_share_salted(spark, base_dir)
+        raise ValueError(f"sellers has more than {max_broadcast_rows} rows to broadcast; use target_share")
     joined = sales.join(F.broadcast(targets), on="seller_id", how="inner")
     ratio = safe_ratio(F.col("num_pieces_sold"), F.col("daily_target"))
     return joined.groupBy("seller_id").agg(F.avg(ratio).alias("avg_ratio"))

@@ -318,11 +318,13 @@ def start_watermarked_daily_revenue(
     out_dir: str,
     lateness: str = "2 days",
     processing_time: str | None = None,
-    max_files_per_trigger: int | None = 1,
+    max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Daily revenue per product by sale date, each day emitted once, after
     the watermark (latest sale date seen minus ``lateness``) has passed the
-    day's end; rows arriving after their day closed are dropped.
+    day's end; rows arriving after their day closed are dropped.  By default
+    all landed files are read together, so how a load is split into files
+    doesn't decide which rows are late.
 
     Sales are summed per (day, product) in the stream's state; each closed
     day is priced against the static catalog when it is emitted (a product

@@ -108,20 +108,22 @@ def read_latest(
 
 
 def compact(spark: SparkSession, out_dir: str, keys: Sequence[str], schema: StructType) -> int | None:
-    """Write the result as of the latest logged batch as a new snapshot and
-    return that batch id (None when nothing has been logged).  Safe to run
-    while the stream keeps appending: later batches stay in the log, and a
-    compaction that stops half-way leaves a folder readers ignore."""
-    # Committed batches are the log's epoch=<n> folders; listing their names
-    # avoids opening every log file.
+    """Write the result as of the last batch known to be complete as a new
+    snapshot and return that batch id (None when there is none).
+
+    The newest logged batch may be half written, after a stop or while the
+    stream runs, so it stays in the log: a batch is complete once a later one
+    exists.  A compaction that stops half-way leaves a folder readers ignore."""
+    # Batches are the log's epoch=<n> folders; listing their names avoids
+    # opening every log file.
     epochs = [
         int(name.split("=", 1)[1])
         for name in workspace.list_folder(spark, _log(out_dir))
         if name.startswith(f"{EPOCH}=")
     ]
-    if not epochs:
+    if len(epochs) < 2:
         return None
-    upto = max(epochs)
+    upto = sorted(epochs)[-2]
     newest = _newest_snapshot(spark, out_dir)
     if newest is not None and newest[0] >= upto:
         return upto

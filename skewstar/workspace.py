@@ -64,9 +64,3 @@ def list_folder(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(p):
         return []
     return sorted(status.getPath().getName() for status in fs.listStatus(p))
-
-
-def write_marker(spark: SparkSession, path: str) -> None:
-    """Create an empty marker file (used to record that a step finished)."""
-    fs, p = _hadoop_path(spark, path)
-    fs.create(p, True).close()

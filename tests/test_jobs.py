@@ -19,7 +19,6 @@ CASES = [
     (bills.iterated_md5_bills, bills.ITERATED_MD5_BILLS_SQL),
     (bills.hashed_bills, bills.HASHED_BILLS_SQL),
     (bills.hashed_bills_udf, bills.HASHED_BILLS_SQL),
-    (bills.hashed_bills_udf_api, bills.HASHED_BILLS_SQL),
     (bills.duplicate_bills, bills.DUPLICATE_BILLS_SQL),
     (salting.hot_product_replicas, salting.HOT_PRODUCT_REPLICAS_SQL),
     (salting.salted_products, salting.SALTED_PRODUCTS_SQL),

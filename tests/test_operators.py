@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from skewstar.functions import hashing
-from skewstar.operators import ranking, skew
+from skewstar.operators import aggregates, ranking, skew
 
 ONLY, SECOND, LEAST = ranking.ONLY, ranking.SECOND, ranking.LEAST
 
@@ -261,3 +261,18 @@ def test_caller_hot_lists_with_repeats_and_nulls(spark):
     plain = fact.join(dim, "key").select("order_id", "key", "name")
     assert sorted(map(tuple, salted.collect())) == sorted(map(tuple, plain.collect()))
     assert skew.salt_fact(fact, hot, "key", 4).count() == 60
+
+
+def test_every_oversized_key_is_salted(spark):
+    fact = spark.range(150 * 30).select((F.col("id") % 150).alias("key"), F.col("id").alias("order_id"))
+    dim = spark.range(200).select(F.col("id").alias("key"), F.col("id").alias("name"))
+    hot = skew.adaptive_salts(skew.key_counts(fact, "key").where("cnt > 10"), 10)
+    assert [tuple(r) for r in hot.groupBy("n_salts").count().collect()] == [(3, 150)]
+    joined = skew.join_skewed(fact, dim, "key", max_broadcast_rows=10, rows_per_salt=10, hash_columns=["order_id"])
+    assert joined.count() == 150 * 30 and joined.where("key != name").count() == 0
+
+
+def test_key_skew_of_an_empty_table_has_a_row_for_each_column(spark):
+    empty = spark.createDataFrame([], "a long, b long")
+    rows = aggregates.key_skew(empty, ["a", "b"]).collect()
+    assert sorted((r.column_name, r.n_rows, r.n_null, r.n_distinct, r.top_key) for r in rows) == [("a", 0, 0, 0, None), ("b", 0, 0, 0, None)]

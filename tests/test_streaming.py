@@ -97,13 +97,36 @@ def test_changelog_keeps_latest_and_ignores_repeated_batches(spark, scratch):
     batch([(1, 3)], 1)
     batch([(1, 3)], 1)  # the same batch run again
     assert latest() == [(1, 3), (2, 5)]
-    assert sinks.compact(spark, out, ["k"], schema) == 1
+    assert sinks.compact(spark, out, ["k"], schema) == 0
     assert latest() == [(1, 3), (2, 5)]
     batch([(2, 6), (3, 1)], 2)
     assert latest() == [(1, 3), (2, 6), (3, 1)]
-    assert sinks.compact(spark, out, ["k"], schema) == 2
+    assert sinks.compact(spark, out, ["k"], schema) == 1
     batch([(3, 4)], 3)
     assert latest() == [(1, 3), (2, 6), (3, 4)]
-    assert sinks.compact(spark, out, ["k"], schema) == 3
-    assert sinks.compact(spark, out, ["k"], schema) == 3
+    assert sinks.compact(spark, out, ["k"], schema) == 2
+    assert sinks.compact(spark, out, ["k"], schema) == 2
     assert latest() == [(1, 3), (2, 6), (3, 4)]
+
+
+def test_compaction_leaves_a_half_written_batch_in_the_log(spark, scratch):
+    out = f"{scratch}/log"
+    write = sinks.changelog_writer(out)
+    schema = spark.createDataFrame([], "k long, v long").schema
+    write(spark.createDataFrame([(1, 1), (2, 5)], schema), 0)
+    write(spark.createDataFrame([(1, 5)], schema), 1)  # stopped before the rows of keys 2 and 3
+    assert sinks.compact(spark, out, ["k"], schema) == 0
+    write(spark.createDataFrame([(1, 5), (2, 9), (3, 1)], schema), 1)
+    assert sorted(map(tuple, sinks.read_latest(spark, out, ["k"], schema).collect())) == [(1, 5), (2, 9), (3, 1)]
+
+
+def test_splitting_a_load_into_files_closes_the_same_days(spark, scratch):
+    catalog = spark.createDataFrame([(0, "p0", 10)], "product_id long, product_name string, price long")
+    rows, closed = [_sale(i, 0, 0, day, 1) for i, day in enumerate((10, 1, 9, 2))], []
+    for name, loads in (("one", [rows]), ("four", [[row] for row in rows])):
+        src, out = f"{scratch}/{name}/src", f"{scratch}/{name}/out"
+        for load in [*loads]:
+            _land(spark, src, load)
+        jobs.wait(jobs.start_watermarked_daily_revenue(spark, src, catalog, f"{scratch}/{name}/ckpt", out))
+        closed.append(sorted((r.sale_date.day, r.orders) for r in jobs.watermarked_daily_revenue_result(spark, out).collect()))
+    assert closed[0] == closed[1] == [(1, 1), (2, 1)]

@@ -11,5 +11,5 @@ def test_new_folders_are_fresh_and_under_the_checkpoint_folder(spark):
     assert a.startswith(root) and b.startswith(root)
     assert spark.sparkContext.getCheckpointDir()
     assert not workspace.path_exists(spark, a)
-    workspace.write_marker(spark, f"{a}/_DONE")
-    assert workspace.path_exists(spark, f"{a}/_DONE")
+    spark.range(1).write.parquet(a)
+    assert workspace.path_exists(spark, a)
