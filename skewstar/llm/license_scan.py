@@ -1,102 +1,71 @@
 """Licences recognised by the order of their sentences.
 
-A text is cut into sentences, each is normalised to lower-case words, and
-sentences that belong to a known licence get that sentence's name.  A licence
-is found where its rule, an ordered list of such names, matches the names
-found one after another in the text.
+A text is read as lower-case words, in which the sentences of known licences
+are looked up by name.  A licence is found where its rule, an ordered list of
+such names, matches the names found one after another in the text.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-#: Sentences of licence texts and notices, by name.
-SENTENCES = {
-    "mit-grant": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the \"Software\"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions",
-    "mit-notice": "The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software",
-    "mit-warranty": "THE SOFTWARE IS PROVIDED \"AS IS\", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT",
-    "mit-release": "Released under the MIT License",
-    "mit-licensed": "Licensed under the MIT License",
-    "apache-grant": "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the License",
-    "apache-copy": "You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0",
-    "apache-licensed": "Licensed under the Apache License, Version 2.0",
-    "gpl-redistribute-2": "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation; either version 2 of the License, or (at your option) any later version",
-    "gpl-redistribute-3": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version",
-    "gpl-warranty": "This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE",
-    "gpl-licensed-2": "This work is licensed under the GNU General Public License, version 2",
-    "gpl-licensed-3": "This work is licensed under the GNU General Public License, version 3",
-    "cc-by-licensed": "Licensed under CC BY 4.0",
-    "cc-by-sa-licensed": "Licensed under CC BY-SA 4.0",
-    "cc-by-nc-licensed": "Licensed under CC BY-NC 4.0",
-    "cc-by-attribution": "This work is licensed under a Creative Commons Attribution 4.0 International License",
-}
-
-#: Licences (SPDX names) and the sentences, in order, that show them.
-RULES = (
-    ("MIT", ("mit-grant", "mit-notice", "mit-warranty")),
-    ("MIT", ("mit-release",)),
-    ("MIT", ("mit-licensed",)),
-    ("Apache-2.0", ("apache-grant", "apache-copy")),
-    ("Apache-2.0", ("apache-licensed",)),
-    ("GPL-2.0-or-later", ("gpl-redistribute-2", "gpl-warranty")),
-    ("GPL-3.0-or-later", ("gpl-redistribute-3", "gpl-warranty")),
-    ("GPL-2.0-only", ("gpl-licensed-2",)),
-    ("GPL-3.0-only", ("gpl-licensed-3",)),
-    ("CC-BY-4.0", ("cc-by-licensed",)),
-    ("CC-BY-4.0", ("cc-by-attribution",)),
-    ("CC-BY-SA-4.0", ("cc-by-sa-licensed",)),
-    ("CC-BY-NC-4.0", ("cc-by-nc-licensed",)),
-)
-
-#: A sentence ends at a full stop or the like before white space, or at a colon that ends its line.
-SENTENCE_END = re.compile(r"[.!?]+(?=\s|$)|:(?=\s*\n)")
+from skewstar.llm.license_texts import RULES, SENTENCES
+
+#: Known sentences with fewer words than this are plain statements, which count only if they stand by themselves.
+STATEMENT_WORDS = 10
+#: What parts a statement from the words around it.
+BREAK = re.compile(r"[.!?:;,()\[\]{}<>|\n]|\s[-\u2013\u2014]+\s")
 WORD = re.compile(r"[^\W_]+(?:[.][^\W_]+)*")
 MATCHES = "doc_id long, license string, sentences array<string>, start long, length long"
 
 
-def normalise(sentence: str) -> str:
-    """A sentence as lower-case words and numbers with single spaces."""
-    return " ".join(WORD.findall(sentence.lower()))
+def lowered(text: str) -> str:
+    """The text in lower case and of the same length, which only the capital
+    I with a dot would change."""
+    return text.replace("\u0130", "i").lower()
 
 
 class LicenseMatcher:
     """Finds licences in one text at a time."""
 
-    def __init__(self, sentences: dict[str, str], rules: tuple):
-        self.names = {normalise(sentence): name for name, sentence in sentences.items()}
-        self.last_words = {sentence.rpartition(" ")[2] for sentence in self.names}
+    def __init__(self, sentences: dict[str, str | tuple[str, ...]], rules: Iterable[tuple[str, tuple[str, ...]]]):
+        #: Wordings and their names by first word, longer ones first.
+        self.wordings: dict[str, list[tuple[list[str], str]]] = {}
+        for name, wordings in sentences.items():
+            for wording in (wordings,) if isinstance(wordings, str) else wordings:
+                words = WORD.findall(lowered(wording))
+                self.wordings.setdefault(words[0], []).append((words, name))
+        for known in self.wordings.values():
+            known.sort(key=lambda wording: -len(wording[0]))
         self.rules = sorted(rules, key=lambda rule: -len(rule[1]))
 
-    def _name(self, text: str, start: int, stop: int) -> str | None:
-        # Few sentences end in the last word of a known one, so most need no normalising.
-        last = text[max(start, stop - 40) : stop].split()[-1:]
-        if last and normalise(last[0]).rpartition(" ")[2] in self.last_words:
-            return self.names.get(normalise(text[start:stop]))
-        return None
-
     def known_sentences(self, text: str) -> Iterator[tuple[str, int, int]]:
         """``(name, start, end)`` of each known sentence, in text order.
 
-        A line break may wrap a sentence or end it, so a stretch between two
-        full stops is looked up as a whole and, failing that, line by line.
+        Words alone are compared, so a sentence is found however its lines are
+        wrapped, indented or marked as comments, and whatever stands before it.
         """
-        start = 0
-        for mark in [*SENTENCE_END.finditer(text), None]:
-            stop = mark.start() if mark else len(text)
-            if name := self._name(text, start, stop):
-                yield name, start, stop
-            elif text.find("\n", start, stop) >= 0:
-                line = start
-                for part in text[start:stop].split("\n"):
-                    if name := self._name(text, line, line + len(part)):
-                        yield name, line, line + len(part)
-                    line += len(part) + 1
-            start = mark.end() if mark else stop
+        low = lowered(text)
+        words, spans, free = WORD.findall(low), [], 0
+        for at in [at for at, word in enumerate(words) if word in self.wordings]:
+            if at < free:
+                continue
+            for wording, name in self.wordings[words[at]]:
+                end = at + len(wording)
+                if words[at + 1 : at + 2] != wording[1:2] or words[at:end] != wording:
+                    continue
+                spans = spans or [word.span() for word in WORD.finditer(low)]
+                before = text[spans[at - 1][1] : spans[at][0]] if at else "\n"
+                after = text[spans[end - 1][1] : spans[end][0]] if end < len(words) else "\n"
+                if len(wording) >= STATEMENT_WORDS or (BREAK.search(before) and BREAK.search(after)):
+                    yield name, spans[at][0], spans[end - 1][1]
+                    free = end
+                    break
 
     def licenses(self, text: str) -> list[tuple[str, list[str], int, int]]:
         """``(license, sentence names, start, length)`` of each rule that
@@ -109,9 +78,8 @@ class LicenseMatcher:
                 (rule for rule in self.rules if names[at : at + len(rule[1])] == tuple(rule[1])), (None, names[at : at + 1])
             )
             if license_name:
-                first, last = found[at], found[at + len(rule) - 1]
-                start = first[1] + len(text[first[1] : first[2]]) - len(text[first[1] : first[2]].lstrip())
-                matches.append((license_name, list(rule), start, last[2] - start))
+                start, end = found[at][1], found[at + len(rule) - 1][2]
+                matches.append((license_name, list(rule), start, end - start))
             at += len(rule)
         return matches
 
@@ -120,8 +88,8 @@ def find_licenses(
     docs: DataFrame,
     id_column: str = "doc_id",
     text_column: str = "text",
-    sentences: dict[str, str] = SENTENCES,
-    rules: tuple = RULES,
+    sentences: dict[str, str | tuple[str, ...]] = SENTENCES,
+    rules: Iterable[tuple[str, tuple[str, ...]]] = RULES,
 ) -> DataFrame:
     """A row for each licence found: ``doc_id``, ``license``, the names of the
     matched ``sentences``, and ``start`` and ``length`` in characters.
