@@ -1,9 +1,10 @@
 """Documents that hold passages of a benchmark, word for word or reworded.
 
-Passages are compared with benchmark items by latent semantic vectors, which
-finds candidates among all documents.  A candidate counts when most of the
-item's words stand in it in the same order, or somewhat fewer along with the
-item's answer.
+A passage counts when most of an item's words stand in it in the same order,
+or somewhat fewer along with the item's answer.  Such a passage can lack only
+so many of the item's words, so it must hold some of the item's rarest ones.
+Only where enough of these stand close together are the words compared, which
+leaves out nothing that the comparison would accept.
 """
 
 from __future__ import annotations
@@ -17,12 +18,10 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skewstar.llm.latent_terms import TermHasher, latent_terms, parts_of, rows_of_words, sum_of_vectors, with_blank
+from skewstar.llm.word_hashes import PART_BYTES, SHARED_BYTES, WordHasher, parts_of
 
-#: Words of a passage that is compared, and words from one to the next.
-WINDOW_WORDS, STRIDE_WORDS = 24, 8
-#: Cosine from which a passage is a candidate.
-LEAST_COSINE = 0.55
+#: A passage has at most so many times the words of the item that it holds.
+SPREAD = 2
 #: Share of an item's words in order that shows a copy, and that does with the answer.
 COPIED, REWORDED = 0.8, 0.6
 #: Where an item has no answer of its own, its last words stand for it.
@@ -75,6 +74,47 @@ class Item:
         return share, answered, share >= COPIED or answered
 
 
+class RareWords:
+    """Finds where texts may hold an item, by the rare words of the items.
+
+    ``items`` has the word numbers of each item, and ``counts`` how common
+    each word is.  Of an item with ``n`` words a passage may lack ``missing``,
+    so of its ``missing + least`` rarest words it has at least ``least``.
+    """
+
+    def __init__(self, items: list[np.ndarray], counts: np.ndarray):
+        self.sizes = np.array([len(words) for words in items])
+        missing = np.floor((1 - REWORDED) * self.sizes + 1e-6).astype(np.int64)
+        self.least = np.maximum(1, self.sizes // 5)
+        rare = [np.unique(words[np.argsort(counts[words], kind="stable")[:n]]) for words, n in zip(items, missing + self.least)]
+        words, owners = np.concatenate(rare), np.repeat(np.arange(len(items)), [len(x) for x in rare])
+        order = np.argsort(words, kind="stable")
+        self.items = owners[order]
+        self.bounds = np.searchsorted(words[order], np.arange(len(counts) + 1))
+
+    def places(self, words: np.ndarray) -> Iterator[tuple[int, int, int]]:
+        """``(item, first, last)``: the item may be held by a passage whose
+        first rare word is at one of the places from ``first`` to ``last``.
+        ``words`` has the number of each word, or -1 for those in no item."""
+        at = np.flatnonzero(words >= 0)
+        begin = self.bounds[words[at]]
+        n = self.bounds[words[at] + 1] - begin
+        item = self.items[np.arange(n.sum()) + np.repeat(begin - np.cumsum(n) + n, n)]
+        keys = np.sort(item * len(words) + np.repeat(at, n))
+        item, place = np.divmod(keys, max(len(words), 1))
+        other = np.arange(len(keys)) + self.least[item] - 1
+        inside = other < len(keys)
+        item, place, other = item[inside], place[inside], other[inside]
+        near = keys[other] - keys[inside] < SPREAD * self.sizes[item]
+        near &= keys[other] // max(len(words), 1) == item
+        item, place = item[near], place[near]
+        # Places close to one another are looked at together.
+        group = place // np.maximum(1, self.sizes[item] // 2)
+        new = np.flatnonzero((np.diff(item, prepend=-1) != 0) | (np.diff(group, prepend=-1) != 0))
+        ends = np.append(new[1:], len(item))[: len(new)] - 1
+        yield from zip(item[new].tolist(), place[new].tolist(), place[ends].tolist())
+
+
 def contaminated(
     docs: DataFrame,
     benchmark: DataFrame,
@@ -84,12 +124,11 @@ def contaminated(
     item_text_column: str = "text",
     answer_column: str | None = None,
 ) -> DataFrame:
-    """``(doc_id, item_id, cosine, shared, answered)``: a row for each document
-    and each benchmark item that it holds.
+    """``(doc_id, item_id, shared, answered)``: a row for each document and each
+    benchmark item that it holds.
 
-    ``shared`` is the share of the item's words found in order.  The latent
-    space is learned from all texts of ``docs``, and all their passages are
-    compared.  Null and empty texts hold nothing, and items without words or
+    ``shared`` is the share of the item's words found in order.  Items may have
+    any length, and each text is searched whole and on its own.  Null and empty texts hold nothing, and items without words or
     id are skipped; rows of ``docs`` with a null or repeated id are compared
     like any other; other columns are not read.
     """
@@ -102,48 +141,50 @@ def contaminated(
         raise ValueError(f"the benchmark exceeds {MOST_BENCHMARK_BYTES} bytes; check it in parts")
     rows = [(row["item_id"], bytes(row["text"]), row["answer"] and bytes(row["answer"])) for row in items.collect()]
     rows = [row for row in rows if words_of(row[1])]
-    texts = docs.select(F.col(text_column).cast("binary").alias("text"))
-    sent = spark.sparkContext.broadcast((rows, latent_terms(texts) if rows else None))
+    sent = spark.sparkContext.broadcast(rows)
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        rows, vectors = sent.value
-        hasher = TermHasher()
-        known = [Item(*row, hasher(row[1])[0].tolist()) for row in rows]
-        targets = np.stack([vectors[hasher(text)[0]].sum(axis=0) for _, text, _ in rows]) if rows else np.zeros((0, 1))
-        targets /= np.linalg.norm(targets, axis=1, keepdims=True) + 1e-9
-        padded = with_blank(vectors) if rows else None
+        rows = sent.value
+        longest = max((len(text) for _, text, _ in rows), default=0)
+        shared = max(SHARED_BYTES, 2 * SPREAD * longest)
+        part = max(PART_BYTES, 4 * shared)
+        hasher = WordHasher(2 * part + shared)
+        hashes = [hasher(text)[0] for _, text, _ in rows]
+        vocabulary, numbers = np.unique(np.concatenate([np.zeros(0, np.uint64), *hashes]), return_inverse=True)
+        words_of_items = np.split(numbers, np.cumsum([len(x) for x in hashes])[:-1]) if rows else []
+        known = [Item(*row, words.tolist()) for row, words in zip(rows, words_of_items)]
+        rare = None
         for batch in batches:
             ids, found = batch["doc_id"].astype("Int64"), {}
-            for text, owners, piece_starts in parts_of(batch["text"].tolist()) if rows else ():
-                terms, starts, ends = hasher(text)
-                bounds = np.append(np.searchsorted(starts, piece_starts), len(terms))
-                strides, stride_bounds = rows_of_words(terms, starts, piece_starts, STRIDE_WORDS)
-                sums = sum_of_vectors(padded, strides)
-                piece = np.repeat(np.arange(len(piece_starts)), np.diff(stride_bounds))
-                passage = sums.copy()  # a passage begins at every stride and takes in those that follow in its piece
-                for step in range(1, WINDOW_WORDS // STRIDE_WORDS):
-                    passage[:-step] += sums[step:] * (piece[step:] == piece[:-step])[:, None]
-                begin = bounds[piece] + (np.arange(len(piece)) - stride_bounds[piece]) * STRIDE_WORDS
-                end = np.minimum(begin + WINDOW_WORDS, bounds[piece + 1])
-                passage /= np.linalg.norm(passage, axis=1, keepdims=True) + 1e-9
-                cosines = passage @ targets.T
-                near = cosines >= LEAST_COSINE
-                # Of neighbouring passages that match, the best is looked at.
-                near[1:] &= (cosines[1:] >= cosines[:-1]) | (piece[1:] != piece[:-1])[:, None]
-                near[:-1] &= (cosines[:-1] >= cosines[1:]) | (piece[1:] != piece[:-1])[:, None]
-                for window, item in zip(*(x.tolist() for x in np.nonzero(near))):
-                    one, owner = known[item], owners[piece[window]]
-                    first = max(begin[window] - len(one.words), bounds[piece[window]])
-                    last = min(end[window] + len(one.words), bounds[piece[window] + 1]) - 1
-                    share, answered, holds = one.is_in(terms[first : last + 1].tolist(), text[starts[first] : ends[last]])
-                    if holds and share > found.get((owner, item), (0, 0))[1]:
-                        found[owner, item] = (float(cosines[window, item]), share, answered)
+            for text, owners, piece_starts in parts_of(batch["text"].tolist(), part, shared) if rows else ():
+                hashes, starts, ends = hasher(text)
+                words = np.minimum(np.searchsorted(vocabulary, hashes), len(vocabulary) - 1)
+                words[vocabulary[words] != hashes] = -1
+                if rare is None:
+                    # How common words are decides only how fast the search is.
+                    seen = np.concatenate((numbers, words[words >= 0]))
+                    rare = RareWords(words_of_items, np.bincount(seen, minlength=len(vocabulary)))
+                bounds = np.append(np.searchsorted(starts, piece_starts), len(words))
+                for item, first, last in rare.places(words):
+                    one = known[item]
+                    # The places may lie in several short texts.
+                    low, high = np.searchsorted(bounds, [first, last], side="right").tolist()
+                    for piece in range(low - 1, high):
+                        owner = owners[piece]
+                        if found.get((owner, item), (0,))[0] == 1:
+                            continue
+                        a = max(first - len(one.words), bounds[piece])
+                        b = min(last + SPREAD * len(one.words), bounds[piece + 1])
+                        if a < b:
+                            share, answered, holds = one.is_in(words[a:b].tolist(), text[starts[a] : ends[b - 1]])
+                            if holds and share > found.get((owner, item), (0,))[0]:
+                                found[owner, item] = (share, answered)
             result = [(ids.iloc[owner], known[item].item_id, *values) for (owner, item), values in found.items()]
-            columns = ["doc_id", "item_id", "cosine", "shared", "answered"]
+            columns = ["doc_id", "item_id", "shared", "answered"]
             yield pd.DataFrame(result, columns=columns).astype({"doc_id": "Int64"})
 
     chosen = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).cast("binary").alias("text"))
-    return chosen.mapInPandas(search, "doc_id long, item_id long, cosine double, shared double, answered boolean")
+    return chosen.mapInPandas(search, "doc_id long, item_id long, shared double, answered boolean")
 
 
 def contaminated_documents(spark: SparkSession, base_dir: str) -> DataFrame:

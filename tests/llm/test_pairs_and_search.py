@@ -129,6 +129,22 @@ def test_benchmark_passages_exact_and_reworded(spark):
     assert contaminated(spark.createDataFrame(rows, DOCS), benchmark.limit(0)).count() == 0
 
 
+def test_benchmark_items_of_any_length_are_found(spark):
+    sizes = [5, 6, 8, 10, 15, 20, 30, 60, 100, 200, 300, 500] * 3
+    items = [(i, prose(5000 + i, size)) for i, size in enumerate(sizes)]
+    rows = []
+    for i, text in items:
+        rng, words = random.Random(i), text.split()
+        rows.append((i, f"{prose(i, 150)} {text} {prose(100 + i, 150)}", "n", "d", 1))
+        if len(words) >= 20:  # two thirds of the words and the answer, which is the last five
+            for at in rng.sample(range(len(words) - 5), len(words) * 7 // 20):
+                words[at] = f"other{at}"
+            rows.append((1000 + i, f"{prose(200 + i, 150)} {' '.join(words)} {prose(300 + i, 150)}", "n", "d", 1))
+    rows += [(i, prose(i, 700), "n", "d", 1) for i in range(2000, 2050)]
+    found = contaminated(spark.createDataFrame(rows, DOCS), spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert {(r["doc_id"], r["item_id"]) for r in found} == {(i, i % 1000) for i, *_ in rows if i < 2000}
+
+
 def test_nearest_vectors_match_all_products(spark):
     rng = np.random.default_rng(4)
     rows = [(i, [float(x) for x in rng.integers(-3, 4, 6) / 256]) for i in range(300)]
