@@ -3,8 +3,8 @@
 Texts are cut into short chunks where their content says so: a gear hash rolls
 over the bytes, and a chunk begins where it is smallest in its surroundings.
 The same passage is therefore cut alike wherever it stands, whatever was
-inserted before it.  Chunks are compared by digest, and a run of chunks that
-an earlier document already has is cut out.
+inserted before it.  Runs of neighbouring chunks are compared by digest, and
+those that an earlier document holds as a whole are cut out.
 """
 
 from __future__ import annotations
@@ -66,19 +66,30 @@ def chunk_starts(text: bytes) -> list[int]:
     return starts
 
 
-def chunks(text: bytes) -> tuple[list[int], np.ndarray]:
-    """The bounds of a text's chunks and their digests."""
-    bounds = [*chunk_starts(text), len(text)]
-    digests = b"".join([xxhash.xxh3_64_digest(text[a:b]) for a, b in zip(bounds, bounds[1:])])
-    return bounds, np.frombuffer(digests, dtype=">i8").astype(np.int64)
+def passages(text: bytes, min_bytes: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``(starts, ends, digests)`` of the shortest runs of chunks with at least
+    ``min_bytes``, from each chunk on and up to each chunk.
+
+    Both are needed to cover a repeated stretch to its last and first chunk.
+    """
+    bounds = np.array([*chunk_starts(text), len(text)])
+    places = np.arange(len(bounds))
+    following = np.searchsorted(bounds, bounds + min_bytes)
+    preceding = np.searchsorted(bounds, bounds - min_bytes, side="right") - 1
+    onward, back = following < len(bounds), preceding >= 0
+    runs = np.concatenate((places[onward] * len(bounds) + following[onward], preceding[back] * len(bounds) + places[back]))
+    first, last = np.divmod(np.unique(runs), len(bounds))
+    starts, ends = bounds[first], bounds[last]
+    digests = b"".join([xxhash.xxh3_64_digest(text[a:b]) for a, b in zip(starts.tolist(), ends.tolist())])
+    return starts, ends, np.frombuffer(digests, dtype=">i8").astype(np.int64)
 
 
-def chunk_digests(docs: DataFrame) -> DataFrame:
-    """``(digest, doc_id)``, once for each different chunk of a row."""
+def passage_digests(docs: DataFrame, min_bytes: int) -> DataFrame:
+    """``(digest, doc_id)``, once for each different passage of a row."""
 
     def split(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = [np.unique(chunks(text)[1]) for text in batch["text"]]
+            found = [np.unique(passages(text, min_bytes)[2]) for text in batch["text"]]
             if found:
                 ids = np.repeat(batch["doc_id"].to_numpy(np.int64), [len(x) for x in found])
                 yield pd.DataFrame({"digest": np.concatenate(found), "doc_id": ids})
@@ -87,12 +98,16 @@ def chunk_digests(docs: DataFrame) -> DataFrame:
 
 
 def cut_repeats(text: bytes, repeated: np.ndarray, min_bytes: int) -> tuple[bytes, list[tuple[int, int]]]:
-    """The text without each run of ``repeated`` chunks of at least
-    ``min_bytes``, and the ``(start, length)`` in bytes of what was cut."""
-    bounds, digests = chunks(text)
-    is_repeat = np.concatenate(([False], np.isin(digests, repeated), [False]))
-    edges = np.flatnonzero(is_repeat[1:] != is_repeat[:-1]).tolist()
-    cuts = [(bounds[a], bounds[b]) for a, b in zip(edges[::2], edges[1::2]) if bounds[b] - bounds[a] >= min_bytes]
+    """The text without its ``repeated`` passages, and the ``(start, length)``
+    in bytes of what was cut.  Passages that overlap or touch are cut as one."""
+    starts, ends, digests = passages(text, min_bytes)
+    is_repeat = np.isin(digests, repeated)
+    cuts: list[tuple[int, int]] = []
+    for start, end in zip(starts[is_repeat].tolist(), ends[is_repeat].tolist()):
+        if cuts and start <= cuts[-1][1]:
+            cuts[-1] = (cuts[-1][0], max(end, cuts[-1][1]))
+        else:
+            cuts.append((start, end))
     kept, at = [], 0
     for start, end in cuts:
         kept.append(text[at:start])
@@ -106,8 +121,9 @@ def remove_repeats(
     """``docs`` with repeated passages cut from the text, and a column
     ``removed`` that lists their ``start`` and ``length`` in UTF-8 bytes.
 
-    A passage is repeated when documents with smaller ids hold its chunks, so
-    of each passage the first document keeps its copy.  Runs shorter than
+    A passage is repeated when a document with a smaller id holds it as a
+    whole, so of each passage the first document keeps its copy.  Phrases that
+    are common by themselves are no passage.  Repeats shorter than
     ``min_bytes`` stay, and so do up to some 40 bytes at either end of a
     passage, which share a chunk with what surrounds it.  Passages that repeat
     only within one document stay too.
@@ -116,8 +132,8 @@ def remove_repeats(
     Rows that share an id count as one document.  Other columns are passed
     through; one called ``removed`` is replaced.
 
-    A chunk that many documents share is reduced to its first document within
-    each task before digests are shuffled, and only shared chunks are joined
+    A passage that many documents share is reduced to its first document within
+    each task before digests are shuffled, and only shared passages are joined
     back to their documents.
     """
     checkpoint_root(docs.sparkSession)
@@ -125,7 +141,7 @@ def remove_repeats(
         F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).cast("binary").alias("text")
     ).where(F.col("doc_id").isNotNull() & (F.octet_length("text") >= min_bytes))
     shared = (
-        chunk_digests(rows)
+        passage_digests(rows, min_bytes)
         .groupBy("digest")
         .agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
         .where(F.col("first_id") < F.col("last_id"))
@@ -133,7 +149,7 @@ def remove_repeats(
         .checkpoint()
     )
     repeats = (
-        chunk_digests(rows)
+        passage_digests(rows, min_bytes)
         .join(shared, "digest")
         .where(F.col("doc_id") > F.col("first_id"))
         .groupBy(F.col("doc_id").alias("repeat_id"))

@@ -110,6 +110,15 @@ def test_repeated_passages_go_and_the_rest_stays(spark):
         assert prose(100 + row["doc_id"], 60)[:-50] in row["text"] and prose(200 + row["doc_id"], 60)[50:] in row["text"]
 
 
+def test_passages_that_no_document_holds_as_a_whole_stay(spark):
+    text = prose(70, 100)
+    pieces = [text[at : at + 100] for at in range(0, len(text), 20)]
+    texts = [*(f"{prose(400 + i, 30)} {piece} {prose(600 + i, 30)}" for i, piece in enumerate(pieces)), text]
+    rows = [(i, text, "n", "d", 1) for i, text in enumerate(texts)]
+    found = {r["doc_id"]: r["text"] for r in remove_repeats(spark.createDataFrame(rows, DOCS)).collect()}
+    assert found == dict(enumerate(texts))
+
+
 def test_benchmark_passages_exact_and_reworded(spark):
     items = [(i, prose(1000 + i, 30)) for i in range(20)]
     reworded = items[4][1].split()
