@@ -14,6 +14,8 @@ INLINE = frozenset(
 )
 #: Elements without content, which have no end tag.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+#: Elements that may stand in a head; any other ends it, as text does.
+IN_HEAD = frozenset("base basefont bgsound head html link meta noframes noscript script style template title".split())
 #: What a start tag closes, if it is open in the same container.
 CLOSES = {
     **dict.fromkeys(("li",), ("li",)),
@@ -53,7 +55,16 @@ class Page(HTMLParser):
             self.fresh |= tag not in INLINE
         del self.open[place:]
 
+    def _end_head(self) -> None:
+        """Closes a head whose end tag is left out."""
+        if self.open[-1][0] == "head":
+            self._pop(len(self.open) - 1)
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag == "body":
+            self.handle_endtag("head")
+        elif tag not in IN_HEAD:
+            self._end_head()
         if tag in VOID:
             self.fresh |= tag in ("br", "hr")
             return
@@ -89,6 +100,8 @@ class Page(HTMLParser):
                 return
 
     def handle_data(self, data: str) -> None:
+        if data.strip():
+            self._end_head()
         if self.silent:
             return
         if self.fresh:
