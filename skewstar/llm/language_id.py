@@ -28,11 +28,13 @@ def letter_table() -> np.ndarray:
 
 
 def batches_of(texts: list[str]) -> Iterator[tuple[str, np.ndarray, np.ndarray]]:
-    """Texts joined to strings of bounded length, with the row and the start
-    of each part.  Long texts are cut at spaces, which no n-gram spans."""
+    """Texts in lower case, joined to strings of bounded length, with the row
+    and the start of each part.  Long texts are cut at spaces, which no n-gram
+    spans."""
     parts, rows, starts, size = [], [], [], 0
     for row, text in enumerate(texts):
         for part in slices(text or "", BATCH_CHARS):
+            part = part.lower()  # can make it longer, so before its length counts
             parts.append(part)
             rows.append(row)
             starts.append(size)
@@ -45,9 +47,9 @@ def batches_of(texts: list[str]) -> Iterator[tuple[str, np.ndarray, np.ndarray]]
 
 
 def ngrams(text: str, letters: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each order, the places and buckets of the n-grams of lower-cased
-    words.  A word's first and last n-grams include the gap beside it."""
-    codes = letters[np.frombuffer(text.lower().encode("utf-32-le", "surrogatepass"), dtype=np.uint32)]
+    """For each order, the places and buckets of the n-grams of a lower-case
+    text's words.  A word's first and last n-grams include the gap beside it."""
+    codes = letters[np.frombuffer(text.encode("utf-32-le", "surrogatepass"), dtype=np.uint32)]
     is_letter = codes > 0
     for order in ORDERS:
         size = max(0, len(codes) - order + 1)
