@@ -27,9 +27,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from skewstar.functions.hashing import hashed_bill
 from skewstar.operators.aggregates import ratio_mean
-from skewstar.schemas import FEED_RECORD, SALES_ORDERS, SALES_RECORD
-from skewstar.sources.csv import READ_OPTIONS
-from skewstar.sources.feed import as_sales_records
+from skewstar.schemas import SALES_ORDERS, SALES_RECORD
+from skewstar.sources.feed import LINE_OPTIONS, as_sales_records, parse_lines
 from skewstar.streaming.sinks import changelog_writer, read_latest
 
 def read_sales_stream(
@@ -47,16 +46,10 @@ def read_feed_stream(
 ) -> DataFrame:
     """Feed CSV files landing in ``landing_dir``: header skipped, declared
     schema, malformed records dropped; in sales column names."""
-    schema = T.StructType(FEED_RECORD.fields + [T.StructField("file_name", T.StringType())])
-    reader = (
-        spark.readStream.schema(schema)
-        .options(**READ_OPTIONS)
-        .option("mode", "DROPMALFORMED")
-        .option("multiLine", "false")
-    )
+    reader = spark.readStream.schema("line string, file_name string").options(**LINE_OPTIONS)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return as_sales_records(reader.csv(landing_dir))
+    return as_sales_records(parse_lines(reader.csv(landing_dir)))
 
 
 def _start(writer, checkpoint_dir: str, processing_time: str | None, name: str) -> StreamingQuery:

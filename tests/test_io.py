@@ -35,6 +35,14 @@ LINES = [
     ('14,10,3,2025-06-03,5,""', "record"),
     ("   ", "blank"),
     ("15,10,3,2025-06-03,5,Åäß", "record"),
+    ('16,10,3,2025-06-03,5,a"b', "bad"),
+    ('17,10,3,2025-06-03,5,"abc', "bad"),
+    ('18,10,3,2025-06-03,5,"abc"d', "bad"),
+    ("19,10,3,2025-06-03,5,ab\rcd", "record"),
+    ('"20",10,3,"2025-06-03",5,"x"', "record"),
+    ("21,10,3,2025-06-03,\u0665,x", "bad"),
+    ("22,10,3,2025-06-03,5,end of a line with two break characters\r", "record"),
+    ("23,10,3,2025-06-03,5,\"" + 60_000 * '""' + '"', "record"),
 ]
 
 
@@ -50,7 +58,7 @@ def test_feed_parse_and_quarantine(spark, scratch):
     landing = f"{scratch}/landing"
     feedio.write_feed_files(feed, landing)
     kept = feedio.as_sales_records(feedio.read_feed_folder(spark, landing)).collect()
-    expected_ids = sorted(2 * [int(line.split(",")[0]) for line, kind in LINES if kind == "record"])
+    expected_ids = sorted(2 * [int(line.split(",")[0].strip('"')) for line, kind in LINES if kind == "record"])
     assert sorted(r.order_id for r in kept) == expected_ids
     by_id = {r.order_id: r for r in kept}
     assert by_id[2].bill_raw_text == "with, comma"
@@ -59,7 +67,10 @@ def test_feed_parse_and_quarantine(spark, scratch):
     assert by_id[13].product_id == -10 and by_id[13].seller_id == 3 and by_id[13].bill_raw_text == " spaced\ttext "
     assert by_id[14].bill_raw_text == ""
     assert by_id[15].bill_raw_text == "Åäß"
-    assert by_id[1].sale_date == dt.date(2025, 6, 1)
+    assert by_id[1].sale_date == by_id[20].sale_date - dt.timedelta(2) == dt.date(2025, 6, 1)
+    assert by_id[19].bill_raw_text == "ab\rcd"
+    assert by_id[22].bill_raw_text == "end of a line with two break characters"
+    assert by_id[23].bill_raw_text == 60_000 * '"'
     bad = feedio.bad_lines(feed).collect()
     assert sorted((r.file_name, r.line_no) for r in bad) == sorted(
         (name, i + 1) for name in ("in/a.csv", "in/b.csv") for i, (_, kind) in enumerate(LINES) if kind == "bad"
