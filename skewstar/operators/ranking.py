@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from skewstar import workspace
+
 # Standing labels, exact strings.
 ONLY = "Only seller or multiple sellers with the same results"
 SECOND = "Second top seller"
@@ -100,3 +102,38 @@ def standing_as_coded(ranked: DataFrame, group: str, member: str) -> DataFrame:
     )
     present = F.filter(labels, lambda x: x.isNotNull())
     return ranked.select(group, member, F.explode(present).alias("type"))
+
+
+def running_totals(df: DataFrame, value: str, *order: Column) -> DataFrame:
+    """Add ``rank_no`` (from 1 in ``order``, which must leave no ties), the sum
+    of ``value`` up to each row (``running``) and over all rows (``total``).
+
+    No task holds the whole table: rows are split into ranges of the order,
+    each range is ranked and summed by itself, and the counts and sums of the
+    ranges before it (one row for each range) are added.  The ranges are
+    written to the checkpoint folder first, so that every step sees the same.
+    """
+    workspace.checkpoint_root(df.sparkSession)
+    ranges = df.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()).checkpoint()
+    sums = ranges.groupBy("_range").agg(F.count(F.lit(1)).alias("_rows"), F.sum(value).alias("_sum"))
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    everything = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    offsets = sums.select(
+        "_range",
+        F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_rows_before"),
+        F.coalesce(F.sum("_sum").over(before), F.lit(0)).alias("_sum_before"),
+        F.sum("_sum").over(everything).alias("total"),
+    )
+    within = Window.partitionBy("_range").orderBy(*order)
+    so_far = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (
+        ranges.withColumn("_row", F.row_number().over(within))
+        .withColumn("_running", F.sum(value).over(so_far))
+        .join(F.broadcast(offsets), "_range")
+        .select(
+            (F.col("_rows_before") + F.col("_row")).alias("rank_no"),
+            *df.columns,
+            (F.col("_sum_before") + F.col("_running")).alias("running"),
+            "total",
+        )
+    )

@@ -5,11 +5,11 @@ approximate quantiles and Bernoulli sampling.
   fixed-size registers per task, merged by taking maxima, so the estimate
   does not depend on how rows are partitioned or repeated.
 * Heavy hitters use Misra-Gries summaries.  Each task keeps at most ``m``
-  counters (folding Arrow batches into them) and emits them; summaries from
-  all tasks are added per key in an ordinary shuffled aggregate, and the
-  number of keyed rows comes from a native count.  Every estimate undercounts by at most ``N / (m + 1)``, with
-  ``N`` the number of keyed rows, so ``m >= 4 / share`` bounds the error by
-  ``share * N / 4``.
+  counters (folding Arrow batches into them) and emits them with its number of
+  keyed rows; summaries from all tasks are added per key in an ordinary
+  shuffled aggregate.  Every estimate undercounts by at most ``N / (m + 1)``,
+  with ``N`` the number of keyed rows, so ``m >= 4 / share`` bounds the error
+  by ``share * N / 4``.
 * Quantiles use ``percentile_approx`` (Greenwald-Khanna summaries per task).
 * Sampling keeps a row when a hash of its file and position within the file
   falls below the fraction: independent per row (copies included) and the
@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from skewstar.functions.arith import unit_interval
+from skewstar.workspace import checkpoint_root
 
 DISTINCT_RSD = 0.01
 
@@ -38,16 +39,17 @@ def approx_distinct(col: str, rsd: float = DISTINCT_RSD) -> Column:
 def _misra_gries(m: int):
     """Per-task Misra-Gries over Arrow batches of one ``key`` column.
 
-    Emits up to ``m`` (key, est) rows.  Self-contained so Python workers need
-    nothing but pandas.
+    Emits up to ``m`` (key, est) rows, and the number of keyed rows under the
+    null key.  Self-contained so Python workers need nothing but pandas.
     """
 
     def summarise(batches):
         import pandas as pd
 
-        counters = pd.Series(dtype="int64")
+        counters, rows = pd.Series(dtype="int64"), 0
         for pdf in batches:
             keys = pdf["key"].dropna().astype("int64")
+            rows += len(keys)
             if len(keys) == 0:
                 continue
             merged = counters.add(keys.value_counts(), fill_value=0)
@@ -55,9 +57,8 @@ def _misra_gries(m: int):
                 cut = merged.nlargest(m + 1).iloc[-1]
                 merged = merged[merged > cut] - cut
             counters = merged.astype("int64")
-        yield pd.DataFrame(
-            {"key": counters.index.to_numpy(dtype="int64"), "est": counters.to_numpy(dtype="int64")}
-        )
+        keys = pd.array([*counters.index, None], dtype="Int64")
+        yield pd.DataFrame({"key": keys, "est": [*counters, rows]})
 
     return summarise
 
@@ -70,6 +71,9 @@ def heavy_hitters(df: DataFrame, key: str, share: float = 0.01) -> DataFrame:
     at least ``share * N`` rows is returned; no key with fewer than
     ``share * N / 2`` rows is; each estimate is within ``share * N / 4`` of
     the true count (it never overcounts).
+
+    ``df`` is read once: the merged summaries are checkpointed, and both the
+    estimates and ``N`` come from there.
     """
     if not 0 < share <= 1:
         raise ValueError("share must be in (0, 1]")
@@ -77,10 +81,10 @@ def heavy_hitters(df: DataFrame, key: str, share: float = 0.01) -> DataFrame:
     schema = T.StructType([T.StructField("key", T.LongType()), T.StructField("est", T.LongType())])
     keys = df.select(F.col(key).cast("long").alias("key"))
     summaries = keys.mapInPandas(_misra_gries(m), schema)
-    merged = summaries.groupBy("key").agg(F.sum("est").alias("est"))
-    total = keys.select(F.count("key")).scalar()
-    threshold = F.lit(0.75 * share) * total
-    return merged.where(F.col("est") >= threshold).select(
+    checkpoint_root(df.sparkSession)
+    merged = summaries.groupBy("key").agg(F.sum("est").alias("est")).checkpoint()
+    total = merged.where(F.col("key").isNull()).select("est").scalar()
+    return merged.where(F.col("key").isNotNull() & (F.col("est") >= F.lit(0.75 * share) * total)).select(
         F.col("key").alias(key), F.col("est").alias("est_cnt")
     )
 

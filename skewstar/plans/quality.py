@@ -8,9 +8,13 @@ from pyspark.sql import functions as F
 
 from skewstar import workspace
 from skewstar.operators import dedupe
+from skewstar.operators.skew import join_small
 from skewstar.sources.parquet import write_parquet
 from skewstar.sources.tables import products, sales_orders, sellers
 
+#: Values that a valid row may have, bounds included.
+PRICE_RANGE, TARGET_RANGE, PIECES_RANGE = (1, 150), (12_000, 2_500_000), (1, 100)
+
 
 def _dangling_keys(sales: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
     """(column, key) for every distinct non-null fact key that matches no row
@@ -32,31 +36,36 @@ def _dangling_keys(sales: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
     return used.join(known.where(F.col("key").isNotNull()), on=["column", "key"], how="left_anti")
 
 
-def orphan_sales(spark: SparkSession, base_dir: str, max_broadcast_rows: int = 1_000_000) -> DataFrame:
-    """Sale rows whose product or seller id is missing from its dimension.
+def with_unknown_keys(
+    sales: DataFrame, dims: dict[str, DataFrame], max_broadcast_rows: int = 1_000_000
+) -> DataFrame:
+    """Add ``_<column>_unknown`` for each key column of ``dims``: whether the
+    key is set but missing from its dimension.
 
-    The dangling keys of both columns are found in one pass over distinct
+    The dangling keys of all columns are found in one pass over distinct
     key values (small: one row per key), checkpointed, and, when their number
     is checked to be at most ``max_broadcast_rows``, attached to the sales
     rows by broadcast joins, so the skewed sales table is scanned without
     being shuffled.  Beyond the bound the joins are shuffled.
     """
-    sales = sales_orders(spark, base_dir)
-    workspace.checkpoint_root(spark)
-    dangling = _dangling_keys(
-        sales, {"product_id": products(spark, base_dir), "seller_id": sellers(spark, base_dir)}
-    ).checkpoint(eager=True)
+    workspace.checkpoint_root(sales.sparkSession)
+    dangling = _dangling_keys(sales, dims).checkpoint(eager=True)
     small = dangling.count() <= max_broadcast_rows
-    flagged = sales
-    for column in ("product_id", "seller_id"):
-        flags = dangling.where(F.col("column") == column).select(
-            F.col("key").alias(column), F.lit(True).alias(f"_{column}_missing")
-        )
-        flagged = flagged.join(F.broadcast(flags) if small else flags, on=column, how="left")
-    pm = F.coalesce(F.col("_product_id_missing"), F.lit(False))
-    sm = F.coalesce(F.col("_seller_id_missing"), F.lit(False))
-    missing = F.when(pm & sm, F.lit("both")).when(pm, F.lit("product")).otherwise(F.lit("seller"))
-    return flagged.where(pm | sm).select(
+    for column in dims:
+        name = f"_{column}_unknown"
+        keys = dangling.where(F.col("column") == column).select(F.col("key").alias(column), F.lit(True).alias(name))
+        sales = sales.join(F.broadcast(keys) if small else keys, on=column, how="left")
+        sales = sales.withColumn(name, F.coalesce(name, F.lit(False)))
+    return sales
+
+
+def orphan_sales(spark: SparkSession, base_dir: str, max_broadcast_rows: int = 1_000_000) -> DataFrame:
+    """Sale rows whose product or seller id is missing from its dimension."""
+    dims = {"product_id": products(spark, base_dir), "seller_id": sellers(spark, base_dir)}
+    flagged = with_unknown_keys(sales_orders(spark, base_dir), dims, max_broadcast_rows)
+    product, seller = F.col("_product_id_unknown"), F.col("_seller_id_unknown")
+    missing = F.when(product & seller, F.lit("both")).when(product, F.lit("product")).otherwise(F.lit("seller"))
+    return flagged.where(product | seller).select(
         "order_id", "product_id", "seller_id", "loaded_at", missing.alias("missing")
     )
 
@@ -147,3 +156,87 @@ SELECT order_id, product_id, seller_id, sale_date, num_pieces_sold, bill_raw_tex
 FROM sales_orders
 QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY loaded_at DESC) = 1
 """
+
+
+def _with_repeated_flag(df: DataFrame, key: str) -> DataFrame:
+    """Add ``_repeated``: true where another row has the same ``key``, else null."""
+    repeated = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).where((F.col("_n") > 1) & F.col(key).isNotNull())
+    return join_small(df, repeated.select(key, F.lit(True).alias("_repeated")), key, "left")
+
+
+def validate_star_schema(spark: SparkSession, base_dir: str, failed_dir: str | None = None) -> DataFrame:
+    """Test a loaded star schema against the rules that its data should keep:
+    for every rule, its table's rows and how many of them break it.
+
+    A null in the tested column breaks a rule, and all rows that share a key
+    break the key's rule.  Every failing row is written to ``failed_dir``
+    (replacing earlier contents) with the rule it breaks, one folder for each
+    rule; a row that breaks several is there for each.  Columns of the other
+    tables are null.
+    """
+    catalog, staff, sales = products(spark, base_dir), sellers(spark, base_dir), sales_orders(spark, base_dir)
+    unique = F.col("_repeated").isNull()
+    checks = {
+        "products": (
+            _with_repeated_flag(catalog, "product_id"),
+            {
+                "products_key": F.col("product_id").isNotNull() & unique,
+                "products_price": F.col("price").between(*PRICE_RANGE),
+            },
+        ),
+        "sellers": (
+            _with_repeated_flag(staff, "seller_id"),
+            {
+                "sellers_key": F.col("seller_id").isNotNull() & unique,
+                "sellers_target": F.col("daily_target").between(*TARGET_RANGE),
+            },
+        ),
+        "sales": (
+            _with_repeated_flag(with_unknown_keys(sales, {"product_id": catalog, "seller_id": staff}), "order_id"),
+            {
+                "sales_key": F.col("order_id").isNotNull() & unique,
+                "sales_product": F.col("product_id").isNotNull() & ~F.col("_product_id_unknown"),
+                "sales_seller": F.col("seller_id").isNotNull() & ~F.col("_seller_id_unknown"),
+                "sales_date": F.col("sale_date").isNotNull(),
+                "sales_pieces": F.col("num_pieces_sold").between(*PIECES_RANGE),
+                "sales_bill": F.col("bill_raw_text").isNotNull(),
+            },
+        ),
+    }
+    failed, sizes = None, None
+    for rows, rules in checks.values():
+        broken = [F.when(~F.coalesce(passes, F.lit(False)), F.lit(rule)) for rule, passes in rules.items()]
+        columns = [c for c in rows.columns if not c.startswith("_")]
+        bad = rows.select(F.explode(F.array_compact(F.array(*broken))).alias("rule"), *columns)
+        size = rows.select(columns[0]).agg(F.count(F.lit(1)).alias("n_rows"))
+        size = size.select(F.explode(F.array(*map(F.lit, rules))).alias("rule"), "n_rows")
+        failed = bad if failed is None else failed.unionByName(bad, allowMissingColumns=True)
+        sizes = size if sizes is None else sizes.unionByName(size)
+    out = failed_dir or workspace.new_folder(spark, "validate_star_schema")
+    failed.write.mode("overwrite").partitionBy("rule").parquet(out)
+    counts = spark.read.schema(failed.schema).parquet(out).groupBy("rule").agg(F.count(F.lit(1)).alias("n_failed"))
+    return sizes.join(F.broadcast(counts), "rule", "left").select(
+        "rule", "n_rows", F.coalesce("n_failed", F.lit(0)).alias("n_failed")
+    )
+
+
+VALIDATE_STAR_SCHEMA_SQL = """
+WITH p AS (SELECT *, count(*) OVER (PARTITION BY product_id) AS n FROM products),
+t AS (SELECT *, count(*) OVER (PARTITION BY seller_id) AS n FROM sellers),
+s AS (SELECT *, count(*) OVER (PARTITION BY order_id) AS n FROM sales_orders)
+SELECT 'products_key' AS rule, count(*) AS n_rows,
+       count(*) FILTER (WHERE product_id IS NULL OR n > 1) AS n_failed FROM p
+UNION ALL SELECT 'products_price', count(*), count(*) FILTER (WHERE price IS NULL OR price NOT BETWEEN 1 AND 150) FROM p
+UNION ALL SELECT 'sellers_key', count(*), count(*) FILTER (WHERE seller_id IS NULL OR n > 1) FROM t
+UNION ALL SELECT 'sellers_target', count(*),
+       count(*) FILTER (WHERE daily_target IS NULL OR daily_target NOT BETWEEN 12000 AND 2500000) FROM t
+UNION ALL SELECT 'sales_key', count(*), count(*) FILTER (WHERE order_id IS NULL OR n > 1) FROM s
+UNION ALL SELECT 'sales_product', count(*),
+       count(*) FILTER (WHERE NOT EXISTS (SELECT 1 FROM products q WHERE q.product_id = s.product_id)) FROM s
+UNION ALL SELECT 'sales_seller', count(*),
+       count(*) FILTER (WHERE NOT EXISTS (SELECT 1 FROM sellers q WHERE q.seller_id = s.seller_id)) FROM s
+UNION ALL SELECT 'sales_date', count(*), count(*) FILTER (WHERE sale_date IS NULL) FROM s
+UNION ALL SELECT 'sales_pieces', count(*),
+       count(*) FILTER (WHERE num_pieces_sold IS NULL OR num_pieces_sold NOT BETWEEN 1 AND 100) FROM s
+UNION ALL SELECT 'sales_bill', count(*), count(*) FILTER (WHERE bill_raw_text IS NULL) FROM s
+"""

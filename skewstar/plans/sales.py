@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from skewstar.functions.arith import safe_ratio
 from skewstar.operators import aggregates as agg
 from skewstar.operators import skew
+from skewstar.operators.ranking import running_totals
 from skewstar.sources.tables import products, sales_orders, sellers
 
 # ---------------------------------------------------------------- counts
@@ -259,6 +260,34 @@ ORDER BY revenue DESC, product_id LIMIT 10
 """
 
 
+def revenue_concentration(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every sold product by revenue, highest first (ties to the smaller id),
+    with the revenue up to and including it and that sum's share of all
+    revenue: how few products bring in most of it."""
+    sold = revenue_by_product(spark, base_dir).where(F.col("revenue").isNotNull()).select("product_id", "revenue")
+    ranked = running_totals(sold, "revenue", F.col("revenue").desc(), F.col("product_id").asc())
+    return ranked.select(
+        "rank_no",
+        "product_id",
+        "revenue",
+        F.col("running").alias("cum_revenue"),
+        safe_ratio(F.col("running"), F.col("total")).alias("cum_share"),
+    )
+
+
+REVENUE_CONCENTRATION_SQL = """
+WITH sold AS (
+  SELECT s.product_id, sum(p.price * s.num_pieces_sold) AS revenue
+  FROM sales_orders s JOIN products p ON p.product_id = s.product_id
+  GROUP BY s.product_id HAVING revenue IS NOT NULL)
+SELECT row_number() OVER ranked AS rank_no, product_id, revenue,
+       sum(revenue) OVER (ranked ROWS UNBOUNDED PRECEDING) AS cum_revenue,
+       CAST(sum(revenue) OVER (ranked ROWS UNBOUNDED PRECEDING) AS DOUBLE)
+         / nullif(CAST(sum(revenue) OVER () AS DOUBLE), 0) AS cum_share
+FROM sold WINDOW ranked AS (ORDER BY revenue DESC, product_id)
+"""
+
+
 def hot_key_revenue_share(
     spark: SparkSession, base_dir: str, k: int = skew.DEFAULT_HOT_KEYS
 ) -> DataFrame:

@@ -78,4 +78,5 @@ TABLES = {
     "sellers": SELLERS,
     "sales_orders": SALES_ORDERS,
     "sales_feed": SALES_FEED,
+    "resent_feed": SALES_FEED,
 }

@@ -35,3 +35,7 @@ def sellers(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def sales_feed(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "sales_feed")
+
+
+def resent_feed(spark: SparkSession, base_dir: str) -> DataFrame:
+    return read_table(spark, base_dir, "resent_feed")

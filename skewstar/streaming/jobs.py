@@ -19,6 +19,7 @@ laid out as by :func:`skewstar.sources.feed.write_feed_files`.
 from __future__ import annotations
 
 import hashlib
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,6 +32,13 @@ from skewstar.schemas import SALES_ORDERS, SALES_RECORD
 from skewstar.sources.feed import LINE_OPTIONS, as_sales_records, parse_lines
 from skewstar.streaming.sinks import changelog_writer, read_latest
 
+#: Keeps state on disk and writes only its changes with each micro-batch.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
 def read_sales_stream(
     spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
@@ -52,6 +60,25 @@ def read_feed_stream(
     return as_sales_records(parse_lines(reader.csv(landing_dir)))
 
 
+@contextmanager
+def _state_on_disk(spark: SparkSession):
+    """Streams started within keep their state in RocksDB, on disk, because it
+    grows with the number of keys; the session's own settings come back
+    afterwards.  A stream that is started again keeps the store that its
+    checkpoint names."""
+    before = {key: spark.conf.get(key, None) for key in STATE_SETTINGS}
+    for key, value in STATE_SETTINGS.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 def _start(writer, checkpoint_dir: str, processing_time: str | None, name: str) -> StreamingQuery:
     # Active queries need distinct names: the checkpoint folder tells two
     # instances of a job apart and stays the same across restarts.
@@ -61,7 +88,8 @@ def _start(writer, checkpoint_dir: str, processing_time: str | None, name: str)
         writer = writer.trigger(processingTime=processing_time)
     else:
         writer = writer.trigger(availableNow=True)
-    return writer.start()
+    with _state_on_disk(SparkSession.active()):
+        return writer.start()
 
 
 def _start_changelog(

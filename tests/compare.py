@@ -9,7 +9,7 @@ import os
 
 import duckdb
 
-TABLE_NAMES = ("products", "sellers", "sales_orders", "sales_feed")
+TABLE_NAMES = ("products", "sellers", "sales_orders", "sales_feed", "resent_feed")
 
 
 def duckdb_rows(base_dir: str, sql: str) -> tuple[list[str], list[tuple]]:

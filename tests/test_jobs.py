@@ -2,7 +2,7 @@
 
 import pytest
 
-from skewstar.plans import bills, ingest, quality, salting, standing
+from skewstar.plans import bills, ingest, orders, quality, refresh, sales, salting, standing
 from tests.compare import assert_same_rows
 from tests.conftest import data_dir
 
@@ -34,6 +34,12 @@ CASES = [
     (ingest.append_feed_batches, ingest.INGEST_SALES_FEED_SQL),
     (ingest.feed_file_summary, ingest.FEED_FILE_SUMMARY_SQL),
     (quality.late_sales_by_day, quality.LATE_SALES_BY_DAY_SQL),
+    (quality.validate_star_schema, quality.VALIDATE_STAR_SCHEMA_SQL),
+    (orders.load_sales_orders, orders.LOAD_SALES_ORDERS_SQL),
+    (orders.reconcile_feed_with_sales, orders.RECONCILE_FEED_WITH_SALES_SQL),
+    (orders.order_history, orders.ORDER_HISTORY_SQL),
+    (refresh.refresh_daily_revenue, refresh.REFRESH_DAILY_REVENUE_SQL),
+    (sales.revenue_concentration, sales.REVENUE_CONCENTRATION_SQL),
 ]
 
 

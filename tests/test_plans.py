@@ -68,3 +68,28 @@ def test_revenue_quantiles_broadcasts_a_small_catalog(spark):
     plan = _plan(sketches.revenue_quantiles(spark, data_dir("sf0.01")))
     assert "BroadcastHashJoin" in plan
     assert "SortMergeJoin" not in plan and "salt" not in plan
+
+
+def test_approx_hot_products_reads_sales_once(spark):
+    from skewstar.operators.sketches import heavy_hitters
+    from skewstar.sources.tables import sales_orders
+
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            rows_read.add(batch.num_rows)
+            yield batch
+
+    sales = sales_orders(spark, data_dir("sf0.01")).select("product_id")
+    heavy_hitters(sales.mapInArrow(count, sales.schema), "product_id").collect()
+    assert rows_read.value == sales.count()
+
+
+def test_revenue_concentration_ranks_products_in_ranges(spark):
+    df = sales.revenue_concentration(spark, data_dir("sf0.01"))
+    df.collect()
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    # Only the sums of the ranges, a row each, are summed in one partition.
+    ranked = [line for line in plan.splitlines() if "Window [row_number()" in line]
+    assert ranked and all("[_range" in line for line in ranked)

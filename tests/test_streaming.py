@@ -130,3 +130,13 @@ def test_splitting_a_load_into_files_closes_the_same_days(spark, scratch):
         jobs.wait(jobs.start_watermarked_daily_revenue(spark, src, catalog, f"{scratch}/{name}/ckpt", out))
         closed.append(sorted((r.sale_date.day, r.orders) for r in jobs.watermarked_daily_revenue_result(spark, out).collect()))
     assert closed[0] == closed[1] == [(1, 1), (2, 1)]
+
+
+def test_state_is_kept_on_disk_and_the_session_keeps_its_settings(spark, scratch):
+    before = {key: spark.conf.get(key, None) for key in jobs.STATE_SETTINGS}
+    _land(spark, f"{scratch}/src", [_sale(1, 0, 0, 1, 5)])
+    query = jobs.start_product_order_counts(spark, f"{scratch}/src", f"{scratch}/ckpt", f"{scratch}/out")
+    jobs.wait(query)
+    state = query.lastProgress["stateOperators"][0]["customMetrics"]
+    assert any(name.startswith("rocksdb") for name in state)
+    assert {key: spark.conf.get(key, None) for key in jobs.STATE_SETTINGS} == before
