@@ -10,13 +10,13 @@ overlap enough.  A group of near duplicates is a connected component of links.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skewstar.llm.components import connected_components
@@ -117,15 +117,20 @@ def _agree(similarity: float) -> Column:
     return agree("x", "y")
 
 
+def _sets(shingle_words: int) -> Callable[[bytes], np.ndarray]:
+    """The shingle set of a text, which may come many times in a row as the
+    centre of a group."""
+    words = WordHashes()
+    return lru_cache(4)(lambda text: shingle_set(text, shingle_words, words))
+
+
 def _overlap(shingle_words: int, percent: int) -> Column:
     """Whether the full sets of texts ``x`` and ``y`` share at least ``percent``
     of their union."""
 
     @F.pandas_udf("boolean")
     def overlap(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
-        words = WordHashes()
-        # A text at the centre of a group comes many times in a row.
-        sets = lru_cache(4)(lambda text: shingle_set(text, shingle_words, words))
+        sets = _sets(shingle_words)
         for x, y in batches:
             shared = [
                 (len(np.intersect1d(sets(a), sets(b), assume_unique=True)), len(sets(a)) + len(sets(b)))
@@ -136,18 +141,39 @@ def _overlap(shingle_words: int, percent: int) -> Column:
     return overlap("x", "y")
 
 
+def _difference(shingle_words: int) -> Column:
+    """The size of ``x``'s set, and the shingles that only one of ``x`` and ``y`` has."""
+
+    @F.pandas_udf("size long, only array<long>")
+    def difference(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
+        sets = _sets(shingle_words)
+        for x, y in batches:
+            rows = [(len(sets(a)), np.setxor1d(sets(a), sets(b), assume_unique=True).view(np.int64)) for a, b in zip(x, y)]
+            yield pd.DataFrame(rows, columns=["size", "only"])
+
+    return difference("x", "y")
+
+
 class Verifier:
-    """Confirms candidate pairs ``(a, b)`` by their signatures, then by their texts."""
+    """Compares pairs of nodes ``(a, b)`` by their signatures and their texts."""
 
     def __init__(self, nodes: DataFrame, texts: DataFrame, shingle_words: int, percent: int):
-        self.nodes, self.texts = nodes.select("node", "signature"), texts
+        self.nodes, self.texts, self.percent = nodes.select("node", "signature"), texts, percent
         self.agree, self.overlap = _agree(percent / 100), _overlap(shingle_words, percent)
+        self.difference = _difference(shingle_words)
 
-    def __call__(self, pairs: DataFrame) -> DataFrame:
+    def links(self, pairs: DataFrame) -> DataFrame:
+        """The pairs that are near duplicates."""
         likely = self._attach(pairs, self.nodes, "signature").where(self.agree).select("a", "b").checkpoint()
-        named = likely.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-        texts = join_small(self.texts, named, "node", "left_semi")
-        return self._attach(likely, texts, "text").where(self.overlap).select("a", "b").distinct()
+        return self._with_texts(likely).where(self.overlap).select("a", "b").distinct()
+
+    def differences(self, pairs: DataFrame) -> DataFrame:
+        """``(a, b, size, only)``: the shingles of ``a``, and those that one of the two lacks."""
+        return self._with_texts(pairs).select("a", "b", self.difference.alias("d")).select("a", "b", "d.*")
+
+    def _with_texts(self, pairs: DataFrame) -> DataFrame:
+        named = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+        return self._attach(pairs, join_small(self.texts, named, "node", "left_semi"), "text")
 
     @staticmethod
     def _attach(pairs: DataFrame, rows: DataFrame, value: str) -> DataFrame:
@@ -156,42 +182,77 @@ class Verifier:
         return pairs.join(left, "a").join(right, "b")
 
 
-def link_sets(nodes: DataFrame, verify: Verifier) -> DataFrame:
-    """``(node, component)`` of the nodes that have a link.
+def stars(nodes: DataFrame) -> DataFrame:
+    """``(a, b)``: nodes with the centres of the buckets they are in.
 
-    ``nodes`` has one row ``(node, signature)`` for each different set.  Nodes
-    that agree in a band share a bucket, which may hold a large group of near
-    copies.  Instead of emitting its pairs, each node is first compared with
-    the smallest node of its buckets, the one it meets most often.  After the
-    components of these links are known, only nodes outside the component of
-    their bucket's smallest node are compared with those of other components
-    there, which finds every remaining link between components.
+    Nodes that agree in a band share a bucket.  Its centre is the node that
+    meets the most others in all of its bands: in a group of near copies, the
+    one with the fewest changes.
     """
     bands = [
         F.xxhash64(F.lit(i), F.substring("signature", i * BAND_MINIMA + 1, BAND_MINIMA)) for i in range(BANDS)
     ]
     buckets = nodes.select("node", F.explode(F.array(*bands)).alias("bucket"))
-    shared = buckets.groupBy("bucket").agg(F.min("node").alias("first"), F.max("node").alias("last"))
-    members = write_parquet(
-        buckets.join(shared.where("first < last").select("bucket", "first"), "bucket"),
-        new_folder(nodes.sparkSession, "minhash_buckets"),
+    shared = buckets.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
+    members = write_parquet(buckets.join(shared, "bucket"), new_folder(nodes.sparkSession, "minhash_buckets"))
+    met = members.groupBy("node").agg(F.sum("n").alias("met"))
+    centres = members.join(met, "node").groupBy("bucket").agg(F.max(F.struct("met", "node")).alias("centre"))
+    pairs = members.join(centres, "bucket").select(F.col("node").alias("a"), F.col("centre.node").alias("b"))
+    return pairs.where("a != b").distinct()
+
+
+def stray_pairs(around: DataFrame, percent: int) -> DataFrame:
+    """Candidate pairs ``(a, b)`` among the members of a star that its centre
+    doesn't hold together.
+
+    ``around`` has ``node``, ``centre``, ``part`` (its component so far),
+    ``stray`` (whether that isn't the centre's), ``size`` and ``only`` (the
+    shingles in which it differs from the centre).  Two members are as far
+    apart as these differences are from each other.  As a stray is too far from
+    the centre, it can only be close to members that share much of its
+    difference.  So they share one of their rarest shingles there: those that
+    are left after as many of the commonest as they must share, less one.
+    """
+    # A and B differ in |A| + |B| - 2 * shared shingles; linked ones in at most this share of their sizes.
+    near, far = 100 - percent, 100 + percent
+    shingles = around.select("*", F.size("only").alias("n"), F.explode("only").alias("shingle")).drop("only")
+    common = shingles.groupBy("centre", "shingle").agg(F.count("*").alias("held"))
+    rarest = Window.partitionBy("centre", "node").orderBy("held", "shingle")
+    ranked = shingles.join(common, ["centre", "shingle"]).withColumn("at", F.row_number().over(rarest))
+    left = ranked.where("stray").select("centre", "shingle", *[F.col(c).alias(f"a_{c}") for c in ("node", "part", "size", "n", "at")])
+    right = ranked.where(f"at <= n - n * {percent} div {far}").select(
+        "centre", "shingle", *[F.col(c).alias(f"b_{c}") for c in ("node", "part", "size", "n", "at")]
     )
-    meetings = members.where("node != first").groupBy("node", "first").agg(F.count("*").alias("n"))
-    nearest = meetings.groupBy("node").agg(F.min(F.struct(-F.col("n"), "first")).alias("best"))
-    near = connected_components(verify(nearest.select(F.col("node").alias("a"), F.col("best.first").alias("b"))))
-    near = near.checkpoint()
-
-    home = near.select(F.col("node").alias("first"), F.col("component").alias("home"))
-    placed = (
-        members.join(near, "node", "left")
-        .join(home, "first", "left")
-        .select("bucket", "node", F.coalesce("component", "node").alias("part"), F.coalesce("home", "first").alias("home"))
+    must_share = f"(((a_n + b_n) * {far} - (a_size + b_size) * {near} + {2 * far - 1}) div {2 * far})"
+    pairs = left.join(right, ["centre", "shingle"]).where(
+        f"a_part != b_part and a_at <= a_n - {must_share} + 1 and b_at <= b_n - {must_share} + 1"
+    )
+    return pairs.select(F.greatest("a_node", "b_node").alias("a"), F.least("a_node", "b_node").alias("b")).distinct()
+
+
+def link_sets(nodes: DataFrame, verify: Verifier) -> DataFrame:
+    """``(node, component)`` of the nodes that have a link.
+
+    ``nodes`` has one row ``(node, signature)`` for each different set.  A
+    bucket may hold a large group of near copies.  Instead of emitting its
+    pairs, each node is first compared with the centres of its buckets.  Where
+    this leaves nodes outside their centre's component, :func:`stray_pairs`
+    finds the pairs that can still be linked.
+    """
+    spokes = stars(nodes).checkpoint()
+    near = connected_components(verify.links(spokes)).checkpoint()
+    parts = (
+        spokes.join(near.withColumnRenamed("node", "a").withColumnRenamed("component", "a_part"), "a", "left")
+        .join(near.withColumnRenamed("node", "b").withColumnRenamed("component", "b_part"), "b", "left")
+        .select("a", "b", F.coalesce("a_part", "a").alias("part"), F.coalesce("b_part", "b").alias("home"))
     )
-    strays = placed.where("part != home").select("bucket", F.col("node").alias("a"), F.col("part").alias("a_part"))
-    others = placed.select("bucket", F.col("node").alias("b"), F.col("part").alias("b_part"))
-    # A pair of strays is met from both sides; one is enough.
-    pairs = strays.join(others, "bucket").where("a_part != b_part").select(F.greatest("a", "b"), F.least("a", "b"))
-    links = verify(pairs.toDF("a", "b").distinct())
+    strays = parts.where("part != home")
+    open_stars = parts.join(strays.select("b").distinct(), "b", "left_semi").checkpoint()
+    around = verify.differences(open_stars.select("a", "b")).join(open_stars, ["a", "b"])
+    around = around.select(
+        *[F.col("a").alias("node"), F.col("b").alias("centre"), "part", F.expr("part != home").alias("stray"), "size", "only"]
+    ).checkpoint()
+    links = verify.links(stray_pairs(around, verify.percent))
     known = near.select(F.col("node").alias("a"), F.col("component").alias("b"))
     return connected_components(links.unionByName(known))
 

@@ -53,6 +53,24 @@ def test_groups_match_all_pairs(spark, size):
     assert result(near_duplicate_sets(table, shingle_words=size)) == plain_groups(rows, size)
 
 
+def test_large_group_around_a_common_text(spark):
+    """Copies with up to a quarter of their words changed: many are too far from
+    the common text, and some of these are close to each other."""
+    draw, rows = random.Random(9), []
+    for _ in range(130):
+        words = prose(4, 140).split()
+        for at in draw.sample(range(len(words)), draw.randrange(1, 14)):
+            words[at] = f"new{draw.randrange(10**6)}"
+        rows.append(" ".join(words))
+        if draw.random() < 0.3:
+            words[0] = "again"
+            rows.append(" ".join(words))
+    rows = [(i, text, 1, "s", 2) for i, text in enumerate(rows)]
+    expected = plain_groups(rows, 4)
+    assert len({group for _, group in expected.values()}) > 20
+    assert result(near_duplicate_sets(spark.createDataFrame(rows, DOCS), shingle_words=4)) == expected
+
+
 def test_many_documents_that_share_most_but_not_enough(spark):
     common = prose(3, 120)
     rows = [(i, f"{common} {prose(100 + i, 25 + i % 9)}", 1, "s", 2) for i in range(120)]
