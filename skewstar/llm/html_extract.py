@@ -39,12 +39,13 @@ def features(page: Page) -> list[list[str]]:
         sizes[block] += len(text)
         linked[block] += links
         ends[block] = text[-1]
-    for block, kind in enumerate(kinds(page)):
-        size = sizes[block]
-        amount = "none" if not size else "short" if size < 40 else "line" if size < 150 else "long"
-        linking = "linked" if size and linked[block] > size / 2 else "plain"
-        ending = "stop" if size and ends[block] in ".!?" else "open"
-        seen[block].append(f"text {kind} {amount} {linking} {ending}")
+    kind = kinds(page)
+    for block, size in sizes.items():
+        # A block without text of its own is judged by what it holds.
+        amount = "short" if size < 40 else "line" if size < 150 else "long"
+        linking = "linked" if linked[block] > size / 2 else "plain"
+        ending = "stop" if ends[block] in ".!?" else "open"
+        seen[block].append(f"text {kind[block]} {amount} {linking} {ending}")
     return seen
 
 

@@ -68,7 +68,8 @@ def chunk_starts(text: bytes) -> list[int]:
 
 def passages(text: bytes, min_bytes: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """``(starts, ends, digests)`` of the shortest runs of chunks with at least
-    ``min_bytes``, from each chunk on and up to each chunk.
+    ``min_bytes``, from each chunk on and up to each chunk.  A digest has 128
+    bits, as two numbers.
 
     Both are needed to cover a repeated stretch to its last and first chunk.
     """
@@ -80,28 +81,30 @@ def passages(text: bytes, min_bytes: int) -> tuple[np.ndarray, np.ndarray, np.nd
     runs = np.concatenate((places[onward] * len(bounds) + following[onward], preceding[back] * len(bounds) + places[back]))
     first, last = np.divmod(np.unique(runs), len(bounds))
     starts, ends = bounds[first], bounds[last]
-    digests = b"".join([xxhash.xxh3_64_digest(text[a:b]) for a, b in zip(starts.tolist(), ends.tolist())])
-    return starts, ends, np.frombuffer(digests, dtype=">i8").astype(np.int64)
+    digests = b"".join([xxhash.xxh3_128_digest(text[a:b]) for a, b in zip(starts.tolist(), ends.tolist())])
+    return starts, ends, np.frombuffer(digests, dtype=">i8").astype(np.int64).reshape(-1, 2)
 
 
 def passage_digests(docs: DataFrame, min_bytes: int) -> DataFrame:
-    """``(digest, doc_id)``, once for each different passage of a row."""
+    """``(digest, check, doc_id)``, once for each different passage of a row.
+    Among all passages of a corpus, only both halves of a digest tell two apart."""
 
     def split(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = [np.unique(passages(text, min_bytes)[2]) for text in batch["text"]]
+            found = [np.unique(passages(text, min_bytes)[2], axis=0) for text in batch["text"]]
             if found:
                 ids = np.repeat(batch["doc_id"].to_numpy(np.int64), [len(x) for x in found])
-                yield pd.DataFrame({"digest": np.concatenate(found), "doc_id": ids})
+                digest, check = np.concatenate(found).T
+                yield pd.DataFrame({"digest": digest, "check": check, "doc_id": ids})
 
-    return docs.mapInPandas(split, "digest long, doc_id long")
+    return docs.mapInPandas(split, "digest long, check long, doc_id long")
 
 
 def cut_repeats(text: bytes, repeated: np.ndarray, min_bytes: int) -> tuple[bytes, list[tuple[int, int]]]:
-    """The text without its ``repeated`` passages, and the ``(start, length)``
-    in bytes of what was cut.  Passages that overlap or touch are cut as one."""
+    """The text without its ``repeated`` passages, given by the first halves of
+    their digests, and the ``(start, length)`` in bytes of what was cut.  Passages that overlap or touch are cut as one."""
     starts, ends, digests = passages(text, min_bytes)
-    is_repeat = np.isin(digests, repeated)
+    is_repeat = np.isin(digests[:, 0], repeated)
     cuts: list[tuple[int, int]] = []
     for start, end in zip(starts[is_repeat].tolist(), ends[is_repeat].tolist()):
         if cuts and start <= cuts[-1][1]:
@@ -142,15 +145,15 @@ def remove_repeats(
     ).where(F.col("doc_id").isNotNull() & (F.octet_length("text") >= min_bytes))
     shared = (
         passage_digests(rows, min_bytes)
-        .groupBy("digest")
+        .groupBy("digest", "check")
         .agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
         .where(F.col("first_id") < F.col("last_id"))
-        .select("digest", "first_id")
+        .select("digest", "check", "first_id")
         .checkpoint()
     )
     repeats = (
         passage_digests(rows, min_bytes)
-        .join(shared, "digest")
+        .join(shared, ["digest", "check"])
         .where(F.col("doc_id") > F.col("first_id"))
         .groupBy(F.col("doc_id").alias("repeat_id"))
         .agg(F.collect_set("digest").alias("digests"))
