@@ -68,7 +68,7 @@ def chunk_starts(text: bytes) -> list[int]:
 
 def passages(text: bytes, min_bytes: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """``(starts, ends, digests)`` of the shortest runs of chunks with at least
-    ``min_bytes``, from each chunk on and up to each chunk.  A digest has 128
+    ``min_bytes``, from each chunk on and up to each chunk.  A digest has 96
     bits, as two numbers.
 
     Both are needed to cover a repeated stretch to its last and first chunk.
@@ -82,7 +82,7 @@ def passages(text: bytes, min_bytes: int) -> tuple[np.ndarray, np.ndarray, np.nd
     first, last = np.divmod(np.unique(runs), len(bounds))
     starts, ends = bounds[first], bounds[last]
     digests = b"".join([xxhash.xxh3_128_digest(text[a:b]) for a, b in zip(starts.tolist(), ends.tolist())])
-    return starts, ends, np.frombuffer(digests, dtype=">i8").astype(np.int64).reshape(-1, 2)
+    return starts, ends, np.frombuffer(digests, dtype=">i8").astype(np.int64).reshape(-1, 2) >> [0, 32]
 
 
 def passage_digests(docs: DataFrame, min_bytes: int) -> DataFrame:
@@ -97,7 +97,7 @@ def passage_digests(docs: DataFrame, min_bytes: int) -> DataFrame:
                 digest, check = np.concatenate(found).T
                 yield pd.DataFrame({"digest": digest, "check": check, "doc_id": ids})
 
-    return docs.mapInPandas(split, "digest long, check long, doc_id long")
+    return docs.mapInPandas(split, "digest long, check int, doc_id long")
 
 
 def cut_repeats(text: bytes, repeated: np.ndarray, min_bytes: int) -> tuple[bytes, list[tuple[int, int]]]:

@@ -1,5 +1,7 @@
 """Stages of the corpus pipeline on small tables with odd rows."""
 
+import tempfile
+
 import pytest
 
 from skewstar.llm.near_dedup import near_duplicates
@@ -11,9 +13,11 @@ DOCS = "doc_id long, text string, lang string, source string, n_chars int, remov
 
 
 def table(spark, rows: list[tuple]):
-    """Documents from ``(doc_id, text, lang)``; other columns are made up."""
+    """Stored documents from ``(doc_id, text, lang)``; other columns are made up."""
+    folder = tempfile.mkdtemp(prefix="skewstar-docs-")
     full = [(i, text, lang, "made up", len(text or ""), n, -n) for n, (i, text, lang) in enumerate(rows)]
-    return spark.createDataFrame(full, DOCS).repartition(3)
+    spark.createDataFrame(full, DOCS).repartition(3).write.mode("overwrite").parquet(folder)
+    return spark.read.parquet(folder)
 
 
 def kept(df) -> list[int]:
