@@ -19,19 +19,20 @@ from skewstar.llm.language_id import UNKNOWN, held_out, language_of, train
 from skewstar.llm.near_dedup import near_duplicates
 from skewstar.llm.packing import pack_with_vocabulary
 from skewstar.llm.substring_dedup import remove_repeats
-from skewstar.sources.parquet import write_parquet
 from skewstar.workspace import new_folder
 
 
 def _numbered(docs: DataFrame) -> tuple[DataFrame, str]:
-    """``docs`` as a written table with a number for each row, and that
-    column's name.  Ids may be missing or repeated, so decisions about rows go
-    by this number."""
+    """``docs`` with a number for each row, and that column's name.
+
+    Ids may be missing or repeated, so decisions about rows go by this number.
+    It follows from a row's place in the stored files: ``docs`` has to be a table
+    as it is read, which gives each row the same number every time.
+    """
     name = "row_number"
     while name in docs.columns:
         name += "_"
-    numbered = docs.withColumn(name, F.monotonically_increasing_id())
-    return write_parquet(numbered, new_folder(docs.sparkSession, "numbered_documents")), name
+    return docs.withColumn(name, F.monotonically_increasing_id()), name
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
