@@ -154,6 +154,29 @@ def test_benchmark_items_of_any_length_are_found(spark):
     assert {(r["doc_id"], r["item_id"]) for r in found} == {(i, i % 1000) for i, *_ in rows if i < 2000}
 
 
+def test_paraphrases_with_the_answer_are_found(spark):
+    """Made-up subjects of 24 things with two names each.  A paraphrase gives
+    most things their other name and tells the second half first."""
+    names = ["".join(random.Random(-i).choices("abcdefghijklmnoprstuvwy", k=7)) for i in range(1, 60 * 24 * 2 + 1)]
+    name = lambda subject, thing, which: names[(subject * 24 + thing) * 2 + which]
+    items, rows = [], []
+    for subject in range(60):
+        rng = random.Random(subject)
+        about = lambda words: " ".join(name(subject, rng.randrange(24), rng.randrange(2)) for _ in range(words))
+        rows += [(1000 + subject * 30 + i, about(60), "n", "d", 1) for i in range(30)]
+        things, answer = [(rng.randrange(24), rng.randrange(2)) for _ in range(24)], f"answer{subject} given"
+        items.append((subject, " ".join(name(subject, *thing) for thing in things), answer))
+        others = [(thing, which if rng.random() < 0.5 else 1 - which) for thing, which in things]
+        told = " ".join(name(subject, *thing) for thing in others[16:] + others[:16])
+        rows.append((subject, f"{prose(subject, 80)} {told} {answer} {prose(70 + subject, 80)}", "n", "d", 1))
+        rows.append((100 + subject, f"{prose(subject, 80)} {answer} {prose(300 + subject, 80)}", "n", "d", 1))
+    benchmark = spark.createDataFrame(items, "item_id long, text string, answer string")
+    found = contaminated(spark.createDataFrame(rows, DOCS), benchmark, answer_column="answer").collect()
+    pairs = {(r["doc_id"], r["item_id"]) for r in found}
+    assert pairs <= {(i, i) for i in range(60)} and len(pairs) >= 54
+    assert sum(r["shared"] < 0.6 for r in found) >= 50  # too few words in order for the search by rare words
+
+
 def test_nearest_vectors_match_all_products(spark):
     rng = np.random.default_rng(4)
     rows = [(i, [float(x) for x in rng.integers(-3, 4, 6) / 256]) for i in range(300)]
