@@ -2,7 +2,7 @@
 
 A text is read as lower-case words, in which the sentences of known licences
 are looked up by name.  A licence is found where its rule, an ordered list of
-such names, matches the names found one after another in the text.
+such names, matches names found in that order and near one another.
 """
 
 from __future__ import annotations
@@ -14,10 +14,12 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skewstar.llm.license_texts import RULES, SENTENCES
+from skewstar.llm.license_texts import OPENINGS, RULES, SENTENCES
 
 #: Known sentences with fewer words than this are plain statements, which count only if they stand by themselves.
 STATEMENT_WORDS = 10
+#: Most characters between two sentences of one licence, and after the opening of a text of many pages.
+GAP, GAP_IN_LONG_TEXT = 2000, 50_000
 #: What parts a statement from the words around it.
 BREAK = re.compile(r"[.!?:;,()\[\]{}<>|\n]|\s[-\u2013\u2014]+\s")
 WORD = re.compile(r"[^\W_]+(?:[.][^\W_]+)*")
@@ -42,7 +44,10 @@ class LicenseMatcher:
                 self.wordings.setdefault(words[0], []).append((words, name))
         for known in self.wordings.values():
             known.sort(key=lambda wording: -len(wording[0]))
-        self.rules = sorted(rules, key=lambda rule: -len(rule[1]))
+        #: Rules by their first sentence, longer ones first.
+        self.rules_from: dict[str, list[tuple[str, tuple[str, ...]]]] = {}
+        for rule in sorted(rules, key=lambda rule: -len(rule[1])):
+            self.rules_from.setdefault(rule[1][0], []).append(rule)
 
     def known_sentences(self, text: str) -> Iterator[tuple[str, int, int]]:
         """``(name, start, end)`` of each known sentence, in text order.
@@ -69,20 +74,38 @@ class LicenseMatcher:
 
     def licenses(self, text: str) -> list[tuple[str, list[str], int, int]]:
         """``(license, sentence names, start, length)`` of each rule that
-        matches, longer rules first; no sentence serves two matches."""
-        found = list(self.known_sentences(text))
-        names = tuple(name for name, _, _ in found)
-        matches, at = [], 0
-        while at < len(names):
-            license_name, rule = next(
-                (rule for rule in self.rules if names[at : at + len(rule[1])] == tuple(rule[1])), (None, names[at : at + 1])
-            )
-            if license_name:
-                start, end = found[at][1], found[at + len(rule) - 1][2]
-                matches.append((license_name, list(rule), start, end - start))
-            at += len(rule)
+        matches, longer rules first; no sentence serves two matches.
+
+        Sentences of other licences may stand between those of a rule, and are
+        matched for themselves.
+        """
+        found, taken, matches = list(self.known_sentences(text)), set(), []
+        for at, (name, start, _) in enumerate(found):
+            for license_name, rule in self.rules_from.get(name, ()) if at not in taken else ():
+                chosen = self._follow(rule, found, at, taken)
+                if chosen:
+                    taken.update(chosen)
+                    matches.append((license_name, list(rule), start, found[chosen[-1]][2] - start))
+                    break
         return matches
 
+    @staticmethod
+    def _follow(rule: tuple[str, ...], found: list[tuple[str, int, int]], at: int, taken: set[int]) -> list[int]:
+        """The places in ``found`` of the rule's sentences, the first of which
+        is at ``at``; empty if one is missing or out of order."""
+        chosen = [at]
+        for place in range(at + 1, len(found)):
+            if len(chosen) == len(rule):
+                break
+            last, (name, start, _) = found[chosen[-1]], found[place]
+            if start - last[2] > (GAP_IN_LONG_TEXT if last[0] in OPENINGS else GAP):
+                break
+            if place not in taken and name in rule:
+                if name != rule[len(chosen)]:
+                    break
+                chosen.append(place)
+        return chosen if len(chosen) == len(rule) else []
+
 
 def find_licenses(
     docs: DataFrame,

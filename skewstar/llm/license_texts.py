@@ -177,4 +177,12 @@ for _code, _full in {
 
 for _name in sorted({name for name, _ in RULES}):
     SENTENCES[f"spdx-{_name}"] = f"SPDX-License-Identifier: {_name}"
-    RULES.append((_name, (f"spdx-{_name}",)))
+    SENTENCES[f"stated-{_name}"] = (
+        f"License: {_name}",
+        f"{_name} licensed",
+        *(f"This {work} is {_name} licensed" for work in ("code", "library", "project", "software")),
+    )
+    RULES += [(_name, (f"{kind}-{_name}",)) for kind in ("spdx", "stated")]
+
+#: Sentences that open the full text of a licence, whose next known sentence may be pages away.
+OPENINGS = {name for name in SENTENCES if "-text" in name}
