@@ -15,6 +15,8 @@ from skewstar.workspace import checkpoint_root
 HASH_BITS = 64
 #: Bits by which buckets are refined in one pass over the rows.
 BITS_PER_PASS = 8
+#: The last bits of a hash come from the row's number, so that copies of a row can be parted.
+COPY_BITS = 16
 
 
 def _prefix(bits: Column | str, depth: Column | int) -> Column:
@@ -75,15 +77,20 @@ def assign_shards(
     ``bytes`` is the UTF-8 length of the text, 0 when null.  ``shard`` is the
     bucket's hash prefix written as bits, empty when all rows fit one shard.
     Every shard holds at most ``max_bytes``, except one that consists of a
-    single larger text or of exact copies of one row, which no hash can part.
-    An empty table has no shards.  Other columns are not read.
+    single larger text.  Copies of a row are spread like other rows, over up to
+    65,536 shards.  An empty table has no shards.  Other columns are not read.
     """
     checkpoint_root(docs.sparkSession)
     text = F.col(text_column)
+    of_copy = F.lit((1 << COPY_BITS) - 1).cast("long")
+    number = F.xxhash64(F.monotonically_increasing_id())
     rows = docs.select(
         F.col(id_column).alias("doc_id"),
         F.coalesce(F.octet_length(text), F.lit(0)).cast("long").alias("bytes"),
-        F.xxhash64(F.col(id_column), text).alias("hash"),
+        F.xxhash64(F.col(id_column), text)
+        .bitwiseAND(F.bitwise_not(of_copy))
+        .bitwiseOR(number.bitwiseAND(of_copy))
+        .alias("hash"),
     ).checkpoint()
     directory = build_directory(rows, max_bytes)
     depths = [row["depth"] for row in directory.select("depth").distinct().collect()]  # at most 65
