@@ -17,6 +17,8 @@ BUCKET_BITS = 16
 ORDERS = (1, 2, 3)
 #: Characters whose n-grams are counted at once.
 BATCH_CHARS = 1 << 19
+#: Bytes of log probabilities looked up at once.
+LOOKUP_BYTES = 16 << 20
 #: More languages than this are taken for a column that doesn't hold languages.
 MOST_LANGUAGES = 1000
 MULTIPLIERS = (0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D)
@@ -115,6 +117,7 @@ def language_of(docs: DataFrame, model, text_column: str = "text") -> Column:
     """
     languages, weights, priors = model
     sent = docs.sparkSession.sparkContext.broadcast(weights.astype(np.float32))
+    most = max(1, LOOKUP_BYTES // (4 * max(1, len(languages))))  # n-grams
 
     @F.pandas_udf("lang_pred string, score double")
     def predict(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
@@ -123,7 +126,11 @@ def language_of(docs: DataFrame, model, text_column: str = "text") -> Column:
             totals = np.zeros((len(batch), len(languages)))
             has_letters = np.zeros(len(batch), dtype=bool)
             for text, rows, starts in batches_of(batch.tolist()):
-                for places, found in ngrams(text, letters):
+                for places, found in (
+                    (places[at : at + most], found[at : at + most])
+                    for places, found in ngrams(text, letters)
+                    for at in range(0, len(places), most)
+                ):
                     bounds = np.searchsorted(places, starts)
                     full = np.flatnonzero(np.diff(bounds, append=len(places)))
                     if len(full):
