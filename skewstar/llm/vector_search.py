@@ -23,18 +23,23 @@ TILE = 2048
 FAN_IN = 64
 #: Largest integer up to which every one has an exact double.
 EXACT_DOUBLE = 1 << 53
+LARGEST = 2.0**63
 FOUND = "query_id long, vec_id long, score long, part int"
 
 
-def scores_of(queries: np.ndarray, vectors: np.ndarray) -> np.ndarray:
+def scores_of(queries: np.ndarray, vectors: np.ndarray, allowed: np.ndarray) -> np.ndarray:
     """Exact inner products of integer rows, through doubles where these hold
-    every sum exactly."""
-    largest = [int(np.abs(x).max(initial=0)) for x in (queries, vectors)]
-    bound = queries.shape[1] * largest[0] * largest[1]
-    if bound >= 1 << 63:
-        raise OverflowError("inner products exceed 64 bits")
+    every sum exactly.  Only products that are ``allowed`` have to fit 64 bits."""
+    doubles = queries.astype(np.float64), vectors.astype(np.float64)
+    size = queries.shape[1]
+    bound = size * np.prod([np.abs(x).max(initial=0) for x in doubles])
     if bound < EXACT_DOUBLE:
-        return (queries.astype(np.float64) @ vectors.astype(np.float64).T).astype(np.int64)
+        return (doubles[0] @ doubles[1].T).astype(np.int64)
+    if bound >= LARGEST:
+        inexact = size * 2.0**-50 * (np.abs(doubles[0]) @ np.abs(doubles[1]).T)
+        if (allowed & (np.abs(doubles[0] @ doubles[1].T) + inexact >= LARGEST)).any():
+            raise OverflowError("inner products exceed 64 bits")
+    # Partial sums may wrap around; the total is right again if it fits.
     return queries @ vectors.T
 
 
@@ -58,9 +63,9 @@ class BestSoFar:
         self.found: tuple[np.ndarray, np.ndarray, np.ndarray] | None = None
 
     def add(self, vec_ids: np.ndarray, vectors: np.ndarray) -> None:
-        scores = scores_of(self.queries, vectors)
-        names = np.broadcast_to(vec_ids, scores.shape)
+        names = np.broadcast_to(vec_ids, (len(self.ids), len(vec_ids)))
         allowed = names != self.ids[:, None]
+        scores = scores_of(self.queries, vectors, allowed)
         top = best_columns(scores, allowed, self.k)
         new = tuple(np.take_along_axis(x, top, 1) for x in (scores, names, allowed))
         if self.found:
@@ -83,20 +88,23 @@ def by_length(ids: pd.Series, vectors: pd.Series) -> Iterator[tuple[np.ndarray,
         yield same.to_numpy(np.int64), np.stack(vectors[same.index].to_numpy()).astype(np.int64)
 
 
-def _blocks(queries: DataFrame, block_queries: int) -> Iterator[list[tuple[int, bytes]]]:
-    """Queries in blocks, read partition by partition."""
+def _blocks(queries: DataFrame, block_bytes: int) -> Iterator[list[tuple[int, bytes]]]:
+    """Queries in blocks of at most ``block_bytes``, or of one query, read
+    partition by partition."""
 
     def as_bytes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             batch["vector"] = [np.asarray(v, dtype="<i8").tobytes() for v in batch["vector"]]
             yield batch
 
-    block = []
+    block, size = [], 0
     for row in queries.mapInPandas(as_bytes, "id long, vector binary").toLocalIterator():
-        block.append((row["id"], bytes(row["vector"])))
-        if len(block) == block_queries:
+        vector = bytes(row["vector"])
+        if block and size + len(vector) > block_bytes:
             yield block
-            block = []
+            block, size = [], 0
+        block.append((row["id"], vector))
+        size += len(vector)
     if block:
         yield block
 
@@ -106,21 +114,22 @@ def merge_best(found: DataFrame, k: int, *group: str) -> DataFrame:
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
 
 
-def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5, block_queries: int = 50_000) -> DataFrame:
+def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5, block_bytes: int = 64 << 20) -> DataFrame:
     """The ``k`` vectors with the highest inner product for each query.
 
     Both tables hold ``(id long, vector array<long>)`` without nulls.  Returns
     ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``; equal scores go to
     the smaller id, vectors with the query's own id are left out, and a query
-    with fewer than ``k`` others of its length gets them all.
+    with fewer than ``k`` others of its length gets them all.  Equal rows of
+    ``queries`` are one query; equal rows of ``vectors`` each take a rank.
 
-    At most ``block_queries`` queries are held by the driver and sent to the
+    At most ``block_bytes`` of queries are held by the driver and sent to the
     tasks at once, so their memory doesn't grow with the tables.
     """
     spark = vectors.sparkSession
     checkpoint_root(spark)
     found = None
-    for block in _blocks(queries, block_queries):
+    for block in _blocks(queries.dropDuplicates(["id", "vector"]), block_bytes):
         sent = spark.sparkContext.broadcast(block)
 
         def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

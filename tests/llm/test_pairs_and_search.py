@@ -182,7 +182,7 @@ def test_nearest_vectors_match_all_products(spark):
     rows = [(i, [float(x) for x in rng.integers(-3, 4, 6) / 256]) for i in range(300)]
     odd = [(400, None), (401, [None] * 6), (402, [float("nan")] * 6), (450, [float("inf")] * 6), (None, rows[0][1])]
     vectors = quantised(spark.createDataFrame(rows + odd, "vec_id long, embedding array<double>"))
-    found = nearest(vectors, vectors.where("id % 50 = 0"), block_queries=4).collect()
+    found = nearest(vectors, vectors.where("id % 50 = 0"), block_bytes=4 * 48).collect()
     whole = {i: [int(np.floor(x * 256)) for x in v] for i, v in rows}
     expected = {
         (q, rank, -score, v)
@@ -192,6 +192,18 @@ def test_nearest_vectors_match_all_products(spark):
     assert {(r["query_id"], r["rank"], r["score"], r["vec_id"]) for r in found} == expected and len(found) == 30
 
 
+def test_large_components_and_repeated_queries(spark):
+    rows = [(0, [1e8, 0.0]), (0, [1e8, 0.0]), *((i, [i / 256, 0.0]) for i in range(1, 9))]
+    vectors = quantised(spark.createDataFrame(rows, "vec_id long, embedding array<double>"))
+    found = nearest(vectors, vectors.where("id = 0")).collect()
+    assert [(r["rank"], r["vec_id"], r["score"]) for r in found] == [(1, 8, 8 * 25_600_000_000)] + [
+        (rank, 9 - rank, (9 - rank) * 25_600_000_000) for rank in range(2, 6)
+    ]
+    other = quantised(spark.createDataFrame([(50, [-1e8, 2.0])], "vec_id long, embedding array<double>"))
+    with pytest.raises(Exception, match="exceed 64 bits"):
+        nearest(other, vectors.where("id = 0")).collect()
+
+
 @pytest.mark.parametrize("operator", [near_duplicates, remove_repeats])
 def test_empty_tables_give_empty_results(spark, operator):
     assert operator(spark.createDataFrame([], DOCS)).count() == 0
