@@ -207,3 +207,12 @@ def test_large_components_and_repeated_queries(spark):
 @pytest.mark.parametrize("operator", [near_duplicates, remove_repeats])
 def test_empty_tables_give_empty_results(spark, operator):
     assert operator(spark.createDataFrame([], DOCS)).count() == 0
+
+
+def test_searches_over_empty_tables_and_texts(spark):
+    benchmark = spark.createDataFrame([(1, prose(1, 30))], "item_id long, text string")
+    for rows in ([], [(1, None, "n", "d", 1), (2, "", "n", "d", 1), (None, " .", "n", "d", 1)]):
+        assert contaminated(spark.createDataFrame(rows, DOCS), benchmark).count() == 0
+    vectors = quantised(spark.createDataFrame([(1, [1.0])], "vec_id long, embedding array<double>"))
+    none = vectors.where("id > 1")
+    assert nearest(none, none).count() == nearest(vectors, none).count() == nearest(none, vectors).count() == 0
