@@ -211,21 +211,25 @@ def stray_pairs(around: DataFrame, percent: int) -> DataFrame:
     apart as these differences are from each other.  As a stray is too far from
     the centre, it can only be close to members that share much of its
     difference.  So they share one of their rarest shingles there: those that
-    are left after as many of the commonest as they must share, less one.
+    are left after as many of the commonest as they must share, less one.  A
+    shingle that no other member has is rarer still and can't be shared, so
+    only the others are ranked, from the commonest down.
     """
     # A and B differ in |A| + |B| - 2 * shared shingles; linked ones in at most this share of their sizes.
     near, far = 100 - percent, 100 + percent
-    shingles = around.select("*", F.size("only").alias("n"), F.explode("only").alias("shingle")).drop("only")
-    common = shingles.groupBy("centre", "shingle").agg(F.count("*").alias("held"))
-    rarest = Window.partitionBy("centre", "node").orderBy("held", "shingle")
-    ranked = shingles.join(common, ["centre", "shingle"]).withColumn("at", F.row_number().over(rarest))
+    shingles = around.select("centre", "node", F.explode("only").alias("shingle"))
+    common = shingles.groupBy("centre", "shingle").agg(F.count("*").alias("held")).where("held > 1")
+    commonest = Window.partitionBy("centre", "node").orderBy(F.desc("held"), F.desc("shingle"))
+    ranked = shingles.join(common, ["centre", "shingle"]).withColumn("at", F.row_number().over(commonest)).drop("held")
+    members = around.select("centre", "node", "part", "stray", "size", F.size("only").alias("n"))
+    ranked = write_parquet(ranked.join(members, ["centre", "node"]), new_folder(around.sparkSession, "minhash_differences"))
     left = ranked.where("stray").select("centre", "shingle", *[F.col(c).alias(f"a_{c}") for c in ("node", "part", "size", "n", "at")])
-    right = ranked.where(f"at <= n - n * {percent} div {far}").select(
+    right = ranked.where(f"at > n * {percent} div {far}").select(
         "centre", "shingle", *[F.col(c).alias(f"b_{c}") for c in ("node", "part", "size", "n", "at")]
     )
     must_share = f"(((a_n + b_n) * {far} - (a_size + b_size) * {near} + {2 * far - 1}) div {2 * far})"
     pairs = left.join(right, ["centre", "shingle"]).where(
-        f"a_part != b_part and a_at <= a_n - {must_share} + 1 and b_at <= b_n - {must_share} + 1"
+        f"a_part != b_part and a_at >= {must_share} and b_at >= {must_share}"
     )
     return pairs.select(F.greatest("a_node", "b_node").alias("a"), F.least("a_node", "b_node").alias("b")).distinct()
 

@@ -5,8 +5,11 @@ import re
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
+from skewstar.llm import minhash
 from skewstar.llm.minhash import near_duplicate_sets, near_duplicate_shingle_sets
+from skewstar.sources.parquet import write_parquet
 from tests.conftest import data_dir
 from tests.llm.test_pairs_and_search import groups_of, prose
 
@@ -93,3 +96,22 @@ def test_documents_match_all_pairs(spark):
     found = near_duplicate_shingle_sets(spark, base)
     assert found.columns == ["doc_id", "n_shingles", "component_id", "kept"]
     assert result(found) == plain_groups(rows, 4)
+
+
+def test_only_shared_differences_are_compared(spark, monkeypatch):
+    """Most shingles in which a document differs from its group's centre are its
+    own; they can't link it, so they are neither ranked nor joined."""
+    written = []
+
+    def write(df, path):
+        written.append(write_parquet(df, path))
+        return written[-1]
+
+    monkeypatch.setattr(minhash, "write_parquet", write)
+    rows = [(node, 1, node, True, 60, [7, 8, 9] + list(range(100 * node, 100 * node + 20))) for node in (2, 3)]
+    rows.append((4, 1, 1, False, 60, list(range(400, 420))))
+    around = spark.createDataFrame(rows, "node long, centre long, part long, stray boolean, size long, only array<long>")
+    assert minhash.stray_pairs(around, 80).collect() == []
+    assert {r.shingle for r in written[0].collect()} == {7, 8, 9}
+    close = around.withColumn("only", F.expr("slice(only, 1, 5)")).where("node < 4")
+    assert [tuple(r) for r in minhash.stray_pairs(close, 80).collect()] == [(3, 2)]
