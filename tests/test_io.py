@@ -9,6 +9,7 @@ from skewstar.plans import ingest
 from skewstar.schemas import FEED_HEADER, SALES_FEED, SALES_ORDERS
 from skewstar.sources import csv as csvio
 from skewstar.sources import feed as feedio
+from skewstar.sources import parquet
 from skewstar.sources.parquet import write_hashed_by_key
 
 HEADER = FEED_HEADER
@@ -155,3 +156,12 @@ def test_feed_files_keep_line_order(spark, scratch):
         assert len(files) == 1
         with open(files[0]) as fh:
             assert fh.read().splitlines() == [f"line {i:05d} of {f}" for i in range(1, 5001)]
+
+
+def test_hashed_write_deals_a_hot_key_over_files(spark, scratch, monkeypatch):
+    monkeypatch.setattr(parquet, "KEY_ROWS", 500)
+    df = spark.range(20_000).select(F.when(F.col("id") % 20 > 0, 0).when(F.col("id") % 40 > 0, F.col("id")).alias("k"), "id")
+    out = write_hashed_by_key(df, f"{scratch}/hot", "k", 50)
+    assert sorted(map(tuple, out.collect()), key=repr) == sorted(map(tuple, df.collect()), key=repr)
+    files = out.groupBy(F.input_file_name().alias("f")).count().collect()
+    assert len(files) <= 50 and max(r["count"] for r in files) < 5_000
