@@ -3,6 +3,7 @@
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from skewstar.plans import ingest
@@ -165,3 +166,23 @@ def test_hashed_write_deals_a_hot_key_over_files(spark, scratch, monkeypatch):
     assert sorted(map(tuple, out.collect()), key=repr) == sorted(map(tuple, df.collect()), key=repr)
     files = out.groupBy(F.input_file_name().alias("f")).count().collect()
     assert len(files) <= 50 and max(r["count"] for r in files) < 5_000
+
+
+def test_append_feed_files_writes_many_files_at_once(spark, scratch, monkeypatch):
+    """Also after a write that failed."""
+    monkeypatch.setattr(ingest, "FILES_AT_ONCE", 10)
+    rows = [(f"in/{f:02d}.csv", n, line) for f in range(25) for n, line in ((1, HEADER), (2, f"{f},1,1,2025-06-01,5,x"))]
+    feed, out, written = spark.createDataFrame(rows, SALES_FEED), f"{scratch}/appended", []
+
+    def write(df, path, mode):
+        written.append(path)
+        if len(written) == 2:
+            raise OSError("made up for the test")
+        csvio.write_csv(df, path, mode)
+
+    monkeypatch.setattr(ingest, "write_csv", write)
+    with pytest.raises(OSError):
+        ingest.append_feed_files(spark, feed, out, f"{scratch}/l1")
+    whole = ingest.append_feed_files(spark, feed, out, f"{scratch}/l2")
+    assert sorted(r.order_id for r in whole.collect()) == list(range(25))
+    assert len(written) == 4 and written[1] == written[2]
