@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 
 from skewstar import workspace
 from skewstar.operators.dedupe import latest_per_key
-from skewstar.operators.skew import join_small
 from skewstar.sources.tables import products, sales_orders
 
 #: The stored table.  ``valued`` and ``priced`` count the pairs that have
@@ -44,13 +43,15 @@ def load_changes(sales: DataFrame, catalog: DataFrame, day: dt.date) -> DataFram
 
     Sums are formed per day and product before the catalog is joined, so a hot
     product is one row there.  Only the narrow columns of earlier loads are
-    read, to find the versions replaced.
+    read, to find the versions replaced.  Both joins are shuffled: a broadcast
+    would send the orders of every load and the catalog through the driver,
+    again for each load.
     """
     start = F.lit(dt.datetime.combine(day, dt.time(), dt.timezone.utc))
     end = start + F.expr("INTERVAL 24 HOURS")
     rows = sales.select("order_id", "loaded_at", "sale_date", "product_id", "num_pieces_sold")
     new = latest_per_key(rows.where((F.col("loaded_at") >= start) & (F.col("loaded_at") < end)), "order_id", "loaded_at")
-    earlier = join_small(rows.where(F.col("loaded_at") < start), new.select("order_id"), "order_id", "left_semi")
+    earlier = rows.where(F.col("loaded_at") < start).join(new.select("order_id").hint("merge"), "order_id", "left_semi")
     old = latest_per_key(earlier, "order_id", "loaded_at")
 
     versions = new.withColumn("sign", F.lit(1)).unionByName(old.withColumn("sign", F.lit(-1)))
@@ -67,7 +68,7 @@ def load_changes(sales: DataFrame, catalog: DataFrame, day: dt.date) -> DataFram
     )
     price = F.col("price")
     return (
-        sums.join(catalog.select("product_id", "price"), "product_id")
+        sums.join(catalog.select("product_id", "price").hint("merge"), "product_id")
         .groupBy("sale_date", "product_id")
         .agg(
             F.sum("orders").alias("orders"),

@@ -1,6 +1,7 @@
 """Jobs over order versions and stored results, on rows written out by hand."""
 
 from skewstar.plans import orders, quality, refresh, sales
+from skewstar.sources.tables import products, sales_orders
 from tests.small_tables import at, day, feed_lines, write_tables
 
 PRODUCTS = [(1, "one", 10), (2, "two", 3), (2, "two again", 4), (3, "free", None)]
@@ -175,3 +176,10 @@ def test_validation_sets_failing_rows_aside_with_their_rule(spark, scratch):
     assert _rows(aside) == [(2, 0, None), (2, 0, None), (3, 101, None)]
     empty = quality.validate_star_schema(spark, write_tables(spark, f"{scratch}/in"), out)
     assert {(r.n_rows, r.n_failed) for r in empty.collect()} == {(0, 0)} and empty.count() == 10
+
+
+def test_a_load_is_applied_without_broadcasts(spark, scratch):
+    base = write_tables(spark, f"{scratch}/in")
+    changes = refresh.load_changes(sales_orders(spark, base), products(spark, base), day(1))
+    plan = changes._jdf.queryExecution().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
